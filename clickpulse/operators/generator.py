@@ -60,18 +60,18 @@ def sequence_rows(profiles: DataFrame, block_size: int = 100000) -> DataFrame:
     return spread.select("profile", F.explode(F.sequence(lo, hi)).alias("seq"))
 
 
-def generate_events(profiles: DataFrame, weights: DataFrame, seed: int = 0, block_size: int = 100000) -> DataFrame:
-    """``profile, seq, topic, user_id, event_id, event_type, page_id, ts_ms``."""
+def draw_events(seq_rows: DataFrame, profiles: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame:
+    """Events for rows of ``profile, seq`` (a table or a stream):
+    ``profile, seq, topic, user_id, event_id, event_type, page_id, ts_ms``."""
     meta = profiles.select("profile", "topic", "events_per_second",
                            F.unix_millis(F.col("start_time")).alias("_start_ms"))
-    rows = sequence_rows(profiles, block_size).join(F.broadcast(meta), "profile")
+    # The profile and choice tables hold one row per profile (and field): they are
+    # configuration, bounded by the number of profiles, and are broadcast.
+    out = seq_rows.join(F.broadcast(meta), "profile")
     tables = choice_tables(weights)
-    out = rows
     for field in DRAWN_FIELDS:
         t = tables.where(F.col("field") == field).select(
             "profile", F.col("_steps").alias(f"_steps_{field}"), F.col("total").alias(f"_total_{field}"))
-        # The choice tables are one row per profile and field, bounded by the
-        # profile table, so they are broadcast.
         out = out.join(F.broadcast(t), "profile", "left")
         draw = _uniform(seed, field, F.col(f"_total_{field}"))
         picked = F.filter(F.col(f"_steps_{field}"), lambda s: s["upper"] > draw)
@@ -83,6 +83,11 @@ def generate_events(profiles: DataFrame, weights: DataFrame, seed: int = 0, bloc
                       ts_ms.alias("ts_ms"))
 
 
+def generate_events(profiles: DataFrame, weights: DataFrame, seed: int = 0, block_size: int = 100000) -> DataFrame:
+    """All events of every profile: ``total_events`` rows each, seq 0 upwards."""
+    return draw_events(sequence_rows(profiles, block_size), profiles, weights, seed)
+
+
 def producer_records(events: DataFrame) -> DataFrame:
     """Generated events as keyed topic records: ``profile, seq, topic, key, value``."""
     value = encode_json(F.col("user_id"), F.col("event_id"), F.col("event_type"), F.col("page_id"), F.col("ts_ms"))

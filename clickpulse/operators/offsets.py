@@ -47,3 +47,30 @@ def resume_points(commits: DataFrame, records: DataFrame) -> DataFrame:
             .select("group_id", "partition", F.col("offset").alias("start_offset"),
                     (F.col("_total") - F.col("_before")).alias("pending_records"))
             .drop(CHUNK))
+
+
+# The same resume points in DuckDB SQL, over tables named offset_commits and
+# activity_records; a cross-check of the Spark plan above.
+RESUME_POINTS_SQL = """
+WITH parts AS (
+    SELECT topic, "partition", min("offset") AS earliest
+    FROM activity_records GROUP BY topic, "partition"),
+grps AS (SELECT DISTINCT group_id, topic FROM offset_commits),
+ranked AS (
+    SELECT group_id, topic, "partition", committed_offset,
+           row_number() OVER (PARTITION BY group_id, topic, "partition"
+                              ORDER BY commit_time DESC, committed_offset DESC) AS rn
+    FROM offset_commits),
+starts AS (
+    SELECT g.group_id, p.topic, p."partition",
+           CASE WHEN c.committed_offset >= 0 THEN c.committed_offset ELSE p.earliest END AS start_offset
+    FROM grps g
+    JOIN parts p ON g.topic = p.topic
+    LEFT JOIN ranked c ON c.rn = 1 AND c.group_id = g.group_id AND c.topic = p.topic
+                      AND c."partition" = p."partition")
+SELECT s.group_id, s."partition", s.start_offset,
+       (SELECT count(*) FROM activity_records r
+        WHERE r.topic = s.topic AND r."partition" = s."partition" AND r."offset" >= s.start_offset)
+           AS pending_records
+FROM starts s
+"""
