@@ -32,12 +32,11 @@ TEXT_FIELDS = {"userId": "user_id", "eventId": "event_id", "eventType": "event_t
 
 EVENT_COLUMNS = ["user_id", "event_id", "event_type", "page_id", "ts_ms", "event_time"]
 
-# Types schema_of_variant reports for JSON scalars.
-_SCALAR_TYPE = r"(?:STRING|BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE|BOOLEAN|VOID)"
+# Types schema_of_variant reports for JSON scalars a field may hold (not booleans).
+_SCALAR_TYPE = r"(?:STRING|BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE|VOID)"
 _NAME = "(?:" + "|".join(sorted(WIRE_FIELDS)) + ")"
 _FIELD = f"{_NAME}: {_SCALAR_TYPE}"
 FLAT_EVENT_OBJECT = f"^OBJECT<(?:{_FIELD}(?:, {_FIELD})*)?>$"
-NESTED_VALUE = r"^OBJECT<.*(?:OBJECT|ARRAY)<"
 INTEGER_TEXT = r"^-?[0-9]+$"
 
 # Reasons reported for rejected records, in the order the checks apply.
@@ -48,7 +47,7 @@ REASON_NOT_OBJECT = "not a JSON object"
 REASON_NESTED = "object or array value"
 REASON_UNKNOWN_FIELD = "unknown field name"
 REASON_NO_USER = "userId absent or null"
-REASON_BAD_TEXT = "text field holds a boolean"
+REASON_BOOLEAN = "boolean value"
 REASON_BAD_TIMESTAMP = "timestamp not an integer, decimal or integer text"
 
 
@@ -67,10 +66,12 @@ def variant_schema(parsed: Column) -> Column:
     return F.call_function("schema_of_variant", parsed)
 
 
-def text_field(parsed: Column, ftype: Column, name: str) -> Column:
-    """A text field: strings verbatim, numbers as their digits, else null."""
-    value = F.call_function("try_variant_get", parsed, F.lit(f"$.{name}"), F.lit("string"))
-    return F.when(ftype.isin("STRING", "BIGINT", "DECIMAL", "DOUBLE"), value)
+def text_field(parsed: Column, name: str) -> Column:
+    """A text field: strings verbatim, numbers as their digits; null when absent or null.
+
+    Only called on payloads already known to hold scalars other than booleans.
+    """
+    return F.call_function("try_variant_get", parsed, F.lit(f"$.{name}"), F.lit("string"))
 
 
 def timestamp_field(parsed: Column, ftype: Column) -> Column:
@@ -89,25 +90,22 @@ def timestamp_field(parsed: Column, ftype: Column) -> Column:
 def decode_columns(text: Column, parsed: Column, schema: Column) -> dict[str, Column]:
     """All decode outputs for a payload, given its text, VARIANT and schema string.
 
-    Returns the event columns plus ``accepted`` (boolean, never null) and
-    ``reason`` (null for accepted payloads).  The caller computes ``parsed`` and
-    ``schema`` in projections of their own, so each payload is parsed once even
-    though the rules below read the parse many times.
+    Returns the event columns plus ``reason`` (null for accepted payloads).  The
+    caller computes ``parsed`` and ``schema`` once per row, as the rules below
+    read them many times.  Checks are plain string searches on the schema where
+    possible; the one regular expression validates the field names and types.
     """
-    types = {name: _field_type(schema, name) for name in WIRE_FIELDS}
-    fields = {col: text_field(parsed, types[name], name) for name, col in TEXT_FIELDS.items()}
-    ts_ms = timestamp_field(parsed, types["timestamp"])
-    boolean_text = F.lit(False)
-    for name in TEXT_FIELDS:
-        boolean_text = boolean_text | (types[name] == "BOOLEAN")
+    fields = {col: text_field(parsed, name) for name, col in TEXT_FIELDS.items()}
+    ts_ms = timestamp_field(parsed, _field_type(schema, "timestamp"))
+    nested = (F.locate("OBJECT<", schema, 2) > 0) | (F.locate("ARRAY<", schema, 1) > 0)
     reason = (F.when(text.isNull(), F.lit(REASON_NULL_VALUE))
               .when(~F.call_function("is_valid_utf8", text), F.lit(REASON_NOT_UTF8))
               .when(parsed.isNull(), F.lit(REASON_NOT_JSON))
               .when(~schema.startswith("OBJECT<"), F.lit(REASON_NOT_OBJECT))
-              .when(schema.rlike(NESTED_VALUE), F.lit(REASON_NESTED))
+              .when(nested, F.lit(REASON_NESTED))
+              .when(schema.contains(": BOOLEAN"), F.lit(REASON_BOOLEAN))
               .when(~schema.rlike(FLAT_EVENT_OBJECT), F.lit(REASON_UNKNOWN_FIELD))
-              .when(fields["user_id"].isNull() & (types["userId"] != "BOOLEAN"), F.lit(REASON_NO_USER))
-              .when(boolean_text, F.lit(REASON_BAD_TEXT))
+              .when(fields["user_id"].isNull(), F.lit(REASON_NO_USER))
               .when(ts_ms.isNull(), F.lit(REASON_BAD_TIMESTAMP)))
     out = dict(fields)
     out["ts_ms"] = ts_ms

@@ -26,18 +26,30 @@ TOPIC_EVENT_COLUMNS = ["partition", "offset", *EVENT_FIELDS]
 UPLOAD_EVENT_COLUMNS = ["file_name", "line_no", *EVENT_FIELDS]
 
 
+def _computed_once(df: DataFrame, keep: list[str], columns: dict) -> DataFrame:
+    """Add ``columns`` so that each is evaluated once per row.
+
+    Spark pushes a filter through a projection by copying the projected
+    expressions into the condition, so a filter on ``accepted`` would re-run the
+    JSON parse for every reference to it.  A generator's output columns can't be
+    copied that way: producing the columns from a one-row ``inline`` keeps them
+    computed once, and filters stay above it.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
 def decode_text(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     """Decode payload text column ``text_col``, keeping columns ``keep``.
 
     Output: ``keep``, ``_text``, the event fields, ``reason`` and ``accepted``.
     """
-    staged = (df.select(*keep, F.col(text_col).alias("_text"))
-              .select(*keep, "_text", parse_payload(F.col("_text")).alias("_parsed"))
-              .select(*keep, "_text", "_parsed", variant_schema(F.col("_parsed")).alias("_schema")))
+    texted = df.select(*keep, F.col(text_col).alias("_text"))
+    parsed = _computed_once(texted, [*keep, "_text"], {"_parsed": parse_payload(F.col("_text"))})
+    typed = _computed_once(parsed, [*keep, "_text", "_parsed"], {"_schema": variant_schema(F.col("_parsed"))})
     cols = decode_columns(F.col("_text"), F.col("_parsed"), F.col("_schema"))
-    decoded = staged.select(*keep, "_text",
-                            *[cols[c].alias(c) for c in ["user_id", "event_id", "event_type", "page_id", "ts_ms"]],
-                            cols["reason"].alias("reason"))
+    fields = ["user_id", "event_id", "event_type", "page_id", "ts_ms", "reason"]
+    decoded = _computed_once(typed, [*keep, "_text"], {c: cols[c] for c in fields})
     return (decoded
             .withColumn("event_time", F.timestamp_millis(F.col("ts_ms")))
             .withColumn("accepted", F.col("reason").isNull()))

@@ -23,9 +23,22 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Decoding is CPU-bound, so a snapshot stored as a few large row groups would
+    leave most cores idle.  Large inputs already have a split per file block and
+    are returned as they are; no shuffle is added for them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_records(spark: SparkSession, folder: str, name: str = "activity_records") -> DataFrame:
     """A parquet snapshot of the topic: one row per Kafka record."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread_small_input(spark.read.parquet(table_path(folder, name)))
 
 
 def _kafka_options(servers: str, topic: str, options: dict[str, str] | None) -> dict[str, str]:
