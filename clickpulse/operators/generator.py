@@ -28,16 +28,24 @@ DRAWN_FIELDS = ["userId", "eventType", "pageId"]
 EVENT_ID_RANGE = 2147483647
 
 
+# A field whose weights sum to at most this many slots is drawn by indexing a
+# flat array with one slot per unit of weight; larger weights are searched.
+LOOKUP_SLOTS = 4096
+
+
 def choice_tables(weights: DataFrame) -> DataFrame:
-    """Per ``(profile, field)``: ``bounds`` (cumulative weights) and ``choices``, in
-    one row each, with the field's total weight."""
+    """Per ``(profile, field)``: ``_steps``, the choices with their cumulative
+    weights in ascending order; ``_slots``, one array entry per unit of weight
+    when the total is small; and ``total``, the field's total weight."""
     summed = (weights.where(F.col("weight") > 0)
               .groupBy("profile", "field", "choice").agg(F.sum("weight").cast("bigint").alias("w")))
     w = Window.partitionBy("profile", "field").orderBy("choice")
     cumulative = summed.withColumn("upper", F.sum("w").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (cumulative.groupBy("profile", "field")
-            .agg(F.array_sort(F.collect_list(F.struct("upper", "choice"))).alias("_steps"),
-                 F.sum("w").alias("total")))
+    tables = (cumulative.groupBy("profile", "field")
+              .agg(F.array_sort(F.collect_list(F.struct("upper", "w", "choice"))).alias("_steps"),
+                   F.sum("w").alias("total")))
+    slots = F.flatten(F.transform(F.col("_steps"), lambda s: F.array_repeat(s["choice"], s["w"].cast("int"))))
+    return tables.withColumn("_slots", F.when(F.col("total") <= LOOKUP_SLOTS, slots))
 
 
 def _uniform(seed: int, field: str, modulus: F.Column) -> F.Column:
@@ -71,11 +79,14 @@ def draw_events(seq_rows: DataFrame, profiles: DataFrame, weights: DataFrame, se
     tables = choice_tables(weights)
     for field in DRAWN_FIELDS:
         t = tables.where(F.col("field") == field).select(
-            "profile", F.col("_steps").alias(f"_steps_{field}"), F.col("total").alias(f"_total_{field}"))
+            "profile", F.col("_steps").alias(f"_steps_{field}"), F.col("_slots").alias(f"_slots_{field}"),
+            F.col("total").alias(f"_total_{field}"))
         out = out.join(F.broadcast(t), "profile", "left")
         draw = _uniform(seed, field, F.col(f"_total_{field}"))
-        picked = F.filter(F.col(f"_steps_{field}"), lambda s: s["upper"] > draw)
-        out = out.withColumn(field, F.element_at(picked, 1)["choice"]).drop(f"_steps_{field}", f"_total_{field}")
+        searched = F.element_at(F.filter(F.col(f"_steps_{field}"), lambda s: s["upper"] > draw), 1)["choice"]
+        indexed = F.element_at(F.col(f"_slots_{field}"), (draw + 1).cast("int"))
+        out = (out.withColumn(field, F.when(F.col(f"_slots_{field}").isNotNull(), indexed).otherwise(searched))
+               .drop(f"_steps_{field}", f"_slots_{field}", f"_total_{field}"))
     ts_ms = F.col("_start_ms") + F.floor(F.col("seq") * 1000 / F.col("events_per_second")).cast("bigint")
     event_id = _uniform(seed, "eventId", F.lit(EVENT_ID_RANGE)).cast("string")
     return out.select("profile", "seq", "topic", F.col("userId").alias("user_id"), event_id.alias("event_id"),
