@@ -20,6 +20,7 @@ from clickpulse.operators.decode import EVENT_FIELDS, decode_records
 from clickpulse.operators.ordered import CHUNK, range_chunks, with_neighbor, with_running_max, with_running_sum
 
 ARRIVAL_ORDER = ["arrival_ms", "partition", "offset"]
+NARROW_FIELDS = [c for c in EVENT_FIELDS if c != "event_time"]
 
 
 def with_arrival_time(records: DataFrame) -> DataFrame:
@@ -30,16 +31,23 @@ def with_arrival_time(records: DataFrame) -> DataFrame:
 
 
 def arrived_events(records: DataFrame) -> DataFrame:
-    """Accepted events with ``partition, offset, arrival_ms``."""
+    """Accepted events with ``partition, offset, arrival_ms``.
+
+    Every record's producer time counts towards arrival, so the scan runs over all
+    decoded records, carrying only the event columns (not the payload text).
+    """
     decoded = decode_records(records, keep=["partition", "offset", "timestamp"])
-    timed = with_arrival_time(decoded)
-    return timed.where("accepted").select("partition", "offset", "arrival_ms", *EVENT_FIELDS)
+    narrow = decoded.select("partition", "offset", "timestamp", "accepted", *NARROW_FIELDS)
+    timed = with_arrival_time(narrow)
+    return (timed.where("accepted")
+            .withColumn("event_time", F.timestamp_millis(F.col("ts_ms")))
+            .select("partition", "offset", "arrival_ms", *EVENT_FIELDS))
 
 
 def running_event_count(events: DataFrame, order: list[str] | None = None) -> DataFrame:
     """``event_count``: the user's accepted events arriving at or before each one."""
     order = order or ARRIVAL_ORDER
-    chunked = range_chunks(events, ["user_id"], order)
+    chunked = range_chunks(events.select("user_id", *order), ["user_id"], order)
     return with_running_sum(chunked, ["user_id"], order, None, "event_count").drop(CHUNK)
 
 
@@ -55,7 +63,8 @@ def with_lateness(events: DataFrame, size_ms: int = 60000, delay_ms: int = 5000,
                   order: list[str] | None = None) -> DataFrame:
     """Add ``max_seen_ms``, the window bounds and ``late``: the window of the event
     had already closed (end at most ``max_seen_ms - delay_ms``) when it arrived."""
-    seen = with_max_seen_before(events, order)
+    order = order or ARRIVAL_ORDER
+    seen = with_max_seen_before(events.select("user_id", "ts_ms", *order), order)
     start = tumbling_start(F.col("ts_ms"), size_ms)
     return (seen.withColumn("window_start_ms", start)
             .withColumn("window_end_ms", start + size_ms)
@@ -87,7 +96,7 @@ def inactivity_timers(events: DataFrame, gap_ms: int = 30000, delay_ms: int = 50
     event, or when event time just before the user's next event has reached it:
     ``ts_ms + gap_ms <= max_seen_ms(next) - delay_ms - 1``.
     """
-    seen = with_max_seen_before(events)
+    seen = with_max_seen_before(events.select("user_id", "ts_ms", *ARRIVAL_ORDER))
     chunked = range_chunks(seen, ["user_id"], ARRIVAL_ORDER)
     nxt = with_neighbor(chunked, ["user_id"], ARRIVAL_ORDER, "max_seen_ms", "_next_seen").drop(CHUNK)
     timer = F.col("ts_ms") + gap_ms

@@ -119,6 +119,13 @@ def session_watch_job(records: DataFrame, out: str, checkpoint: str, trigger: di
                               trigger)}
 
 
+def rows_dropped_as_late(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped behind the watermark, over the
+    progress reports Spark keeps for it."""
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for progress in query.recentProgress for op in progress.get("stateOperators", []))
+
+
 def _batch_folders(events_dir: str, quarantine_dir: str, events_cols: list[str], split):
     """A ``foreachBatch`` writer of events and quarantine, one folder per batch id.
 
