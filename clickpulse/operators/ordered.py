@@ -44,6 +44,16 @@ def range_chunks(df: DataFrame, keys: list[str], order: list[str], num_chunks: i
     return ranged.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and read it back.
+
+    For a result several branches of a plan read (decoded events feeding counts,
+    sessions and alerts), so the upstream work runs once and lineage is cut.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _key_window(keys: list[str]) -> Window:
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 
@@ -83,11 +93,14 @@ def with_neighbor(chunked: DataFrame, keys: list[str], order: list[str], value:
     """Add ``out``: ``value`` of the next (or previous) row of the same key in
     ``order``, crossing chunk boundaries; null at the end of the key's rows."""
     ordering = F.struct(*[F.col(c) for c in order])
+    leading = value == order[0]
     if direction == "next":
-        edge = F.min_by(F.col(value), ordering).alias("_edge")
+        # When the value leads the order, the first row's value is the smallest, and a
+        # plain min aggregates by hash instead of sorting for min_by.
+        edge = (F.min(value) if leading else F.min_by(F.col(value), ordering)).alias("_edge")
         pick = F.lead
     else:
-        edge = F.max_by(F.col(value), ordering).alias("_edge")
+        edge = (F.max(value) if leading else F.max_by(F.col(value), ordering)).alias("_edge")
         pick = F.lag
     summary = chunked.groupBy(CHUNK, *keys).agg(edge)
     w_chunks = _key_window(keys).orderBy(CHUNK)

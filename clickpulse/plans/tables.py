@@ -15,6 +15,7 @@ from clickpulse.functions.codec import encode_json
 from clickpulse.functions.windows import tumbling_start
 from clickpulse.operators import arrival, counts, decode, offsets, sessions
 from clickpulse.operators.generator import generate_events, producer_records
+from clickpulse.operators.ordered import materialize
 from clickpulse.sources.topic import read_records, table_path
 from clickpulse.sources.uploads import read_upload_lines
 
@@ -29,6 +30,12 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return decode.accepted_events(_records(spark, folder))
 
 
+def _shared_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded events for a query that reads them in several branches: decoded once,
+    narrowed to the columns the analytics use, and checkpointed."""
+    return materialize(_events(spark, folder).select("partition", "offset", "user_id", "event_type", "ts_ms"))
+
+
 # Decoding ---------------------------------------------------------------------------
 
 def decode_lenient(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +162,7 @@ def session_timeouts(spark: SparkSession, folder: str, gap_ms: int = 30000) -> D
 
 def session_activity(spark: SparkSession, folder: str, gap_ms: int = 30000) -> DataFrame:
     """An acknowledgement per event plus the session timeouts, in one result."""
-    ev = _events(spark, folder)
+    ev = _shared_events(spark, folder)
     return sessions.session_activity(ev, sessions.session_timeouts(ev, gap_ms))
 
 
@@ -166,7 +173,7 @@ def session_burst_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per user: totals, clicks, time span, sessions and alerts."""
-    ev = _events(spark, folder)
+    ev = _shared_events(spark, folder)
     base = (ev.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("event_count"),
                  F.count_if(F.col("event_type") == F.lit(counts.CLICK)).alias("click_count"),
@@ -183,7 +190,7 @@ def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def formatted_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The five result kinds rendered as the jobs' exact message texts and log lines."""
-    ev = _events(spark, folder)
+    ev = _shared_events(spark, folder)
     arrived = arrival.arrived_events(_records(spark, folder))
     counter = arrival.running_event_count(arrived).select(
         F.lit("counter").alias("kind"), M.counter_message(F.col("user_id"), F.col("event_count")).alias("message"))
