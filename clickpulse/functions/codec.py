@@ -61,42 +61,44 @@ def parse_payload(text: Column) -> Column:
     return F.call_function("try_parse_json", text)
 
 
-def variant_schema(parsed: Column) -> Column:
-    """The type string of a parsed payload, such as ``OBJECT<userId: STRING>``."""
-    return F.call_function("schema_of_variant", parsed)
+# The five fields read as text: a string unescaped, a number as written.
+FIELD_TEXT_SCHEMA = "userId string, eventId string, eventType string, pageId string, timestamp string"
 
 
-def text_field(parsed: Column, name: str) -> Column:
-    """A text field: strings verbatim, numbers as their digits; null when absent or null.
+def field_texts(text: Column) -> Column:
+    """The five fields of a payload as text, in one struct.
 
-    Only called on payloads already known to hold scalars other than booleans.
+    Only trusted once the VARIANT parse has accepted the payload; it is cheaper
+    than reading each field out of the VARIANT with its own typed conversion.
     """
-    return F.call_function("try_variant_get", parsed, F.lit(f"$.{name}"), F.lit("string"))
+    return F.from_json(text, FIELD_TEXT_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def variant_schema(parsed: Column) -> Column:
+    """The type string of a parsed payload, such as ``OBJECT<userId: STRING>``."""
+    return F.call_function("schema_of_variant", parsed)
 
 
-def timestamp_field(parsed: Column, ftype: Column) -> Column:
-    """``ts_ms`` from the timestamp field, or null when it cannot bind."""
-    path = F.lit("$.timestamp")
-    as_text = F.call_function("try_variant_get", parsed, path, F.lit("string"))
-    as_decimal = F.call_function("try_variant_get", parsed, path, F.lit("decimal(38,9)"))
-    as_double = F.call_function("try_variant_get", parsed, path, F.lit("double"))
+def timestamp_field(ftype: Column, value: Column) -> Column:
+    """``ts_ms`` from the timestamp field's type and text, or null when it cannot bind."""
+    as_number = value.try_cast("decimal(38,9)").try_cast("bigint")
     return (F.when((ftype == "") | (ftype == "VOID"), F.lit(0).cast("bigint"))
-            .when(ftype == "BIGINT", F.call_function("try_variant_get", parsed, path, F.lit("bigint")))
-            .when(ftype == "DECIMAL", as_decimal.try_cast("bigint"))
-            .when(ftype == "DOUBLE", as_double.try_cast("bigint"))
-            .when((ftype == "STRING") & as_text.rlike(INTEGER_TEXT), as_text.try_cast("bigint")))
+            .when(ftype == "BIGINT", value.try_cast("bigint"))
+            .when(ftype.isin("DECIMAL", "DOUBLE"), as_number)
+            .when((ftype == "STRING") & value.rlike(INTEGER_TEXT), value.try_cast("bigint")))
 
 
-def decode_columns(text: Column, parsed: Column, schema: Column) -> dict[str, Column]:
-    """All decode outputs for a payload, given its text, VARIANT and schema string.
+def decode_columns(text: Column, parsed: Column, schema: Column, texts: Column) -> dict[str, Column]:
+    """All decode outputs for a payload, given its text, VARIANT, schema string and
+    field texts (``field_texts``).
 
     Returns the event columns plus ``reason`` (null for accepted payloads).  The
-    caller computes ``parsed`` and ``schema`` once per row, as the rules below
-    read them many times.  Checks are plain string searches on the schema where
-    possible; the one regular expression validates the field names and types.
+    caller computes ``parsed``, ``schema`` and ``texts`` once per row, as the rules
+    below read them many times.  Checks are plain string searches on the schema
+    where possible; the one regular expression validates the field names and types.
     """
-    fields = {col: text_field(parsed, name) for name, col in TEXT_FIELDS.items()}
-    ts_ms = timestamp_field(parsed, _field_type(schema, "timestamp"))
+    fields = {col: texts[name] for name, col in TEXT_FIELDS.items()}
+    ts_ms = timestamp_field(_field_type(schema, "timestamp"), texts["timestamp"])
     nested = (F.locate("OBJECT<", schema, 2) > 0) | (F.locate("ARRAY<", schema, 1) > 0)
     reason = (F.when(text.isNull(), F.lit(REASON_NULL_VALUE))
               .when(~F.call_function("is_valid_utf8", text), F.lit(REASON_NOT_UTF8))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions.codec import decode_columns, parse_payload, payload_text, variant_schema
+from clickpulse.functions.codec import decode_columns, field_texts, parse_payload, payload_text, variant_schema
 
 EVENT_FIELDS = ["user_id", "event_id", "event_type", "page_id", "ts_ms", "event_time"]
 TOPIC_EVENT_COLUMNS = ["partition", "offset", *EVENT_FIELDS]
@@ -45,9 +45,11 @@ def decode_text(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     Output: ``keep``, ``_text``, the event fields, ``reason`` and ``accepted``.
     """
     texted = df.select(*keep, F.col(text_col).alias("_text"))
-    parsed = _computed_once(texted, [*keep, "_text"], {"_parsed": parse_payload(F.col("_text"))})
-    typed = _computed_once(parsed, [*keep, "_text", "_parsed"], {"_schema": variant_schema(F.col("_parsed"))})
-    cols = decode_columns(F.col("_text"), F.col("_parsed"), F.col("_schema"))
+    parsed = _computed_once(texted, [*keep, "_text"], {"_parsed": parse_payload(F.col("_text")),
+                                                      "_texts": field_texts(F.col("_text"))})
+    typed = _computed_once(parsed, [*keep, "_text", "_parsed", "_texts"],
+                           {"_schema": variant_schema(F.col("_parsed"))})
+    cols = decode_columns(F.col("_text"), F.col("_parsed"), F.col("_schema"), F.col("_texts"))
     fields = ["user_id", "event_id", "event_type", "page_id", "ts_ms", "reason"]
     decoded = _computed_once(typed, [*keep, "_text"], {c: cols[c] for c in fields})
     return (decoded
