@@ -49,6 +49,23 @@ def resume_points(commits: DataFrame, records: DataFrame) -> DataFrame:
             .drop(CHUNK))
 
 
+def starting_offsets(points: DataFrame, group_id: str, topic: str) -> str:
+    """The Kafka source's ``startingOffsets`` JSON that resumes ``group_id`` at its
+    resume points.  One row per topic partition reaches the driver."""
+    import json
+
+    rows = points.where(F.col("group_id") == group_id).select("partition", "start_offset").collect()
+    return json.dumps({topic: {str(r.partition): int(r.start_offset) for r in rows}})
+
+
+def counts_before(events: DataFrame, points: DataFrame, group_id: str) -> DataFrame:
+    """Per user, the accepted events before ``group_id``'s resume points: the counts
+    a counter that stopped there had saved."""
+    starts = points.where(F.col("group_id") == group_id).select("partition", "start_offset")
+    return (events.join(starts, "partition").where(F.col("offset") < F.col("start_offset"))
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count")))
+
+
 # The same resume points in DuckDB SQL, over tables named offset_commits and
 # activity_records; a cross-check of the Spark plan above.
 RESUME_POINTS_SQL = """

@@ -60,20 +60,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="clickpulse-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the checkpoint folder, for state or sinks of one run."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
-    return path
-
-
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_counter = _count()

@@ -112,14 +112,18 @@ def _keyed_input(events: DataFrame) -> DataFrame:
     return events.select("user_id", "timestamp", "partition", "offset", "ts_ms")
 
 
-def stream_running_count(events: DataFrame) -> DataFrame:
+def stream_running_count(events: DataFrame, saved_counts: DataFrame | None = None) -> DataFrame:
     """``partition, offset, user_id, event_count``: one row per event, no event time.
 
     ``events`` carries ``timestamp`` (the record time) with the decoded columns.
+    ``saved_counts`` (``user_id, event_count``), when given, seeds the counts of a
+    job restarted from committed positions instead of its own checkpoint.
     """
     use_rocksdb_state(events.sparkSession)
+    initial = None if saved_counts is None else saved_counts.select("user_id", "event_count").groupBy("user_id")
     return (_keyed_input(events).groupBy("user_id")
-            .transformWithStateInPandas(RunningCounter(), RUNNING_COUNT_SCHEMA, "append", "none"))
+            .transformWithStateInPandas(RunningCounter(), RUNNING_COUNT_SCHEMA, "append", "none",
+                                        initialState=initial))
 
 
 def _timer_input(events: DataFrame, delay_ms: int) -> DataFrame:

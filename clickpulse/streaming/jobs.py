@@ -162,6 +162,7 @@ def ingest_uploads(lines: DataFrame, events_dir: str, quarantine_dir: str, check
         return (batch.where("accepted"),
                 batch.where(~F.col("accepted")).select("file_name", "line_no", F.col("_text").alias("value"),
                                                        "reason"))
+
     writer = _batch_folders(events_dir, quarantine_dir, UPLOAD_EVENT_COLUMNS, split)
     return (decoded.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or EVERY_5_SECONDS)).start())

@@ -32,3 +32,22 @@ def test_restart_running_count_continues_counts(spark):
     assert len({(r.partition, r.offset) for r in rows}) == len(rows)
     assert {(r.partition, r.offset) for r in rows} == {k for k in full if k[1] >= starts[k[0]]}
     assert all(full[(r.partition, r.offset)] == r.event_count for r in rows)
+
+
+def test_restart_helpers(spark):
+    import json
+
+    from clickpulse.operators.decode import accepted_events
+    from clickpulse.operators.offsets import counts_before, starting_offsets
+    from clickpulse.sources.topic import read_records
+
+    folder = data_dir("sf0.01")
+    points = T.resume_points(spark, folder)
+    offsets = json.loads(starting_offsets(points, "counter-app", "member-activity"))
+    starts = {r.partition: r.start_offset for r in points.collect() if r.group_id == "counter-app"}
+    assert offsets == {"member-activity": {str(p): o for p, o in starts.items()}}
+    events = accepted_events(read_records(spark, folder))
+    saved = {r.user_id: r.event_count for r in counts_before(events, points, "counter-app").collect()}
+    resumed = T.restart_running_count(spark, folder).collect()
+    full = {(r.partition, r.offset): r.event_count for r in T.running_event_count(spark, folder).collect()}
+    assert sum(saved.values()) + len(resumed) == len(full)
