@@ -113,3 +113,46 @@ def test_rejects_and_fallback_partition_records(spark, case):
     assert len(fb) == len(records)
     assert sum(r.from_payload for r in fb) == len(evs)
     assert all(r.ts_ms == -7 for r in fb if not r.from_payload)
+
+
+def test_combined_window_counts_laws(spark, case):
+    folder, _, evs = case
+    import pyarrow.parquet as pq
+
+    from tests.brute_decode import decode as brute
+
+    lines = pq.read_table(f"{folder}/upload_lines.parquet", columns=["value"]).to_pylist()
+    uploads = [ev for ev in (brute(r["value"]) for r in lines) if ev is not None]
+    rows = T.combined_window_counts(spark, folder).collect()
+    assert sum(r.topic_count for r in rows) == len(evs)
+    assert sum(r.upload_count for r in rows) == len(uploads)
+    assert all(r.event_count == r.topic_count + r.upload_count and r.event_count > 0 for r in rows)
+    expected = Counter((e["user_id"], e["ts_ms"] // 60000 * 60000) for e in evs + uploads)
+    assert {(r.user_id, r.window_start_ms): r.event_count for r in rows} == dict(expected)
+
+
+def test_producer_shares_within_tolerance(spark, case):
+    import math
+
+    import pyarrow.parquet as pq
+
+    folder, _, _ = case
+    weights = pq.read_table(f"{folder}/producer_weights.parquet").to_pylist()
+    rows = T.synthetic_events(spark, folder).collect()
+    by_profile = {}
+    for r in rows:
+        by_profile.setdefault(r.profile, []).append(r)
+    for profile, evs in by_profile.items():
+        n = len(evs)
+        assert sorted(e.seq for e in evs) == list(range(n))
+        for field, col in [("userId", "user_id"), ("eventType", "event_type"), ("pageId", "page_id")]:
+            w = Counter()
+            for x in weights:
+                if x["profile"] == profile and x["field"] == field and x["weight"] > 0:
+                    w[x["choice"]] += x["weight"]
+            total = sum(w.values())
+            seen = Counter(getattr(e, col) for e in evs)
+            assert set(seen) <= set(w)
+            for choice, weight in w.items():
+                p = weight / total
+                assert abs(seen[choice] / n - p) <= 4 * math.sqrt(p * (1 - p) / n) + 0.001, (profile, choice)
