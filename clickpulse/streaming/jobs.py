@@ -5,9 +5,9 @@ Each job takes a streaming DataFrame of records (Kafka-shaped, or uploaded
 lines), output folders and a checkpoint folder, starts its queries and returns
 them by name.  Offsets and state live in the checkpoint, so a stopped job
 restarted on the same folders resumes after the last committed batch: file
-sinks and the per-batch folders written by ``foreachBatch`` are replaced, not
-appended, when Spark replays a batch, so a restart neither loses nor repeats
-rows.  The default trigger commits a batch every 5 seconds; a finite replay
+sinks are exactly-once through their commit log, and the ``foreachBatch``
+writers either land rows by key or replace the version a batch writes, so a
+restart neither loses nor repeats rows.  The default trigger commits a batch every 5 seconds; a finite replay
 passes ``{"availableNow": True}``.
 """
 
@@ -48,9 +48,10 @@ def _events(decoded: DataFrame) -> DataFrame:
     return decoded.where("accepted").select("partition", "offset", "timestamp", *EVENT_FIELDS)
 
 
-def _rejects(decoded: DataFrame) -> DataFrame:
+def _rejects(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return decoded.where(~F.col("accepted")).select(
-        "partition", "offset", F.call_function("make_valid_utf8", F.col("_text")).alias("value"), "reason")
+        "partition", "offset", F.call_function("make_valid_utf8", F.col("_text")).alias("value"), "reason",
+        *(extra or []))
 
 
 def _strict_events(records: DataFrame) -> DataFrame:
@@ -126,27 +127,64 @@ def rows_dropped_as_late(query: StreamingQuery) -> int:
                for progress in query.recentProgress for op in progress.get("stateOperators", []))
 
 
-def _batch_folders(events_dir: str, quarantine_dir: str, events_cols: list[str], split):
-    """A ``foreachBatch`` writer of events and quarantine, one folder per batch id.
+# Offsets per landing folder within a topic partition.
+LANDING_BLOCK = 1 << 20
+LANDING = "_landing"
 
-    A replayed batch overwrites its own folders, so every record lands once.
+
+def topic_landing(partition: F.Column, offset: F.Column) -> F.Column:
+    """Landing folder of a topic record: its partition and block of offsets."""
+    return F.concat_ws("-", partition.cast("string"), F.floor(offset / F.lit(LANDING_BLOCK)).cast("string"))
+
+
+def upload_landing(file_name: F.Column) -> F.Column:
+    """Landing folder of an uploaded line: the date and hour in its file name."""
+    hour = F.regexp_extract(file_name, r"dt=([0-9-]+)/hr=([0-9]+)", 0)
+    return F.when(hour != "", F.regexp_replace(hour, "[^0-9-]", "")).otherwise(F.lit("undated"))
+
+
+def land_once(batch: DataFrame, table_dir: str, keys: list[str]) -> None:
+    """Append the rows of ``batch`` whose ``keys`` the table doesn't hold yet.
+
+    The table is partitioned by ``_landing``; only the folders the batch touches are
+    read back (partition pruning), so the check stays bounded by the batch.  Any
+    replay of a batch, or a rerun over records already landed, adds nothing twice.
     """
+    spark = batch.sparkSession
+    touched = [r[0] for r in batch.select(LANDING).distinct().collect()]
+    if not touched:
+        return
+    fresh = batch
+    if fs.exists(spark, table_dir):
+        existing = spark.read.parquet(table_dir).where(F.col(LANDING).isin(touched)).select(*keys)
+        fresh = batch.join(existing, keys, "left_anti")
+    fresh.write.mode("append").partitionBy(LANDING).parquet(table_dir)
+
+
+def _landing_writer(events_dir: str, quarantine_dir: str, keys: list[str], split):
+    """A ``foreachBatch`` writer landing events and quarantine rows once each."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        events, rejects = split(batch)
-        events.select(*events_cols).write.mode("overwrite").parquet(os.path.join(events_dir, f"batch={batch_id}"))
-        rejects.write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch={batch_id}"))
+        batch = batch.persist()
+        try:
+            events, rejects = split(batch)
+            land_once(events, events_dir, keys)
+            land_once(rejects, quarantine_dir, keys)
+        finally:
+            batch.unpersist()
     return write
 
 
 def ingest_topic(records: DataFrame, events_dir: str, quarantine_dir: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Land the topic as an events table and a quarantine table of undecodable
-    records with reasons, exactly once across restarts."""
-    decoded = _decoded_topic(records)
+    records with reasons.  Rows are keyed by ``(partition, offset)`` and landed
+    only when absent, so restarts, replays and reruns land each record once."""
+    decoded = _decoded_topic(records).withColumn(LANDING, topic_landing(F.col("partition"), F.col("offset")))
 
     def split(batch: DataFrame):
-        return _events(batch), _rejects(batch)
-    writer = _batch_folders(events_dir, quarantine_dir, TOPIC_EVENT_COLUMNS, split)
+        return (batch.where("accepted").select(*TOPIC_EVENT_COLUMNS, LANDING),
+                _rejects(batch, extra=[LANDING]))
+    writer = _landing_writer(events_dir, quarantine_dir, ["partition", "offset"], split)
     return (decoded.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or EVERY_5_SECONDS)).start())
 
@@ -155,15 +193,16 @@ def ingest_uploads(lines: DataFrame, events_dir: str, quarantine_dir: str, check
                    trigger: dict | None = None) -> StreamingQuery:
     """Ingest uploaded JSON-lines files (a file stream, oldest first) into events
     and a quarantine of bad lines.  The file source remembers processed files in
-    its checkpoint, so a file is read once; a copy under a new name is new."""
-    decoded = decode_upload_lines(lines, keep=["file_name", "line_no"])
+    its checkpoint, so a file is read once; a copy under a new name is new.  Rows
+    are keyed by ``(file_name, line_no)`` and landed only when absent."""
+    decoded = (decode_upload_lines(lines, keep=["file_name", "line_no"])
+               .withColumn(LANDING, upload_landing(F.col("file_name"))))
 
     def split(batch: DataFrame):
-        return (batch.where("accepted"),
+        return (batch.where("accepted").select(*UPLOAD_EVENT_COLUMNS, LANDING),
                 batch.where(~F.col("accepted")).select("file_name", "line_no", F.col("_text").alias("value"),
-                                                       "reason"))
-
-    writer = _batch_folders(events_dir, quarantine_dir, UPLOAD_EVENT_COLUMNS, split)
+                                                       "reason", LANDING))
+    writer = _landing_writer(events_dir, quarantine_dir, ["file_name", "line_no"], split)
     return (decoded.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or EVERY_5_SECONDS)).start())
 
@@ -177,11 +216,11 @@ def upload_window_count_job(lines: DataFrame, out: str, checkpoint: str, trigger
     return {"windows": start(windows, os.path.join(out, "windows"), os.path.join(checkpoint, "windows"), trigger)}
 
 
-def read_batch_folders(spark, path: str, schema: str) -> DataFrame:
-    """Read what ``ingest_topic`` / ``ingest_uploads`` landed (all batch folders)."""
+def read_landed(spark, path: str, schema: str) -> DataFrame:
+    """Read a table ``ingest_topic`` / ``ingest_uploads`` landed, without its folder column."""
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.parquet(path).select(*[c.split()[0] for c in schema.split(", ")])
 
 
 def upsert_user_totals(records: DataFrame, table_dir: str, checkpoint: str,
