@@ -91,7 +91,8 @@ def stream_session_timeouts(events: DataFrame, gap_ms: int = 30000, delay_ms: in
     """``user_id, timeout_ms, session_start_ms, event_count`` per closed session.
 
     Sessions are Spark session windows: a session ends ``gap_ms`` after its last
-    event; an event exactly ``gap_ms`` after the previous one starts a new session.
+    event, and an event exactly ``gap_ms`` after the previous one continues it, as
+    in the table form.
     """
     wm = with_event_watermark(events, delay_ms)
     return (wm.groupBy("user_id", F.session_window("event_time", _ms(gap_ms)).alias("session"))
