@@ -30,18 +30,18 @@ from clickpulse.session import checkpoint_dir
 CHUNK = "_chunk"
 
 
-def default_chunks(df: DataFrame) -> int:
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
-
-
 def range_chunks(df: DataFrame, keys: list[str], order: list[str], num_chunks: int | None = None) -> DataFrame:
-    """Rows range-partitioned by ``keys + order``, with their chunk number, checkpointed."""
+    """Rows range-partitioned by ``keys + order``, with their chunk number, checkpointed.
+
+    Without ``num_chunks`` the range exchange has ``spark.sql.shuffle.partitions``
+    ranges and adaptive execution merges neighbouring ones up to its advisory
+    partition size; merged ranges stay contiguous and ordered, so chunks keep
+    their meaning while their size follows the data.
+    """
     checkpoint_dir(df.sparkSession)
-    n = num_chunks or default_chunks(df)
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn(CHUNK, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    cols = [F.col(c) for c in keys + order]
+    ranged = df.repartitionByRange(num_chunks, *cols) if num_chunks else df.repartitionByRange(*cols)
+    return ranged.withColumn(CHUNK, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
