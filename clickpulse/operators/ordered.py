@@ -30,6 +30,16 @@ from clickpulse.session import checkpoint_dir
 CHUNK = "_chunk"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and read it back.
+
+    For a result several branches of a plan read (decoded events feeding counts,
+    sessions and alerts), so the upstream work runs once and lineage is cut.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def range_chunks(df: DataFrame, keys: list[str], order: list[str], num_chunks: int | None = None) -> DataFrame:
     """Rows range-partitioned by ``keys + order``, with their chunk number, checkpointed.
 
@@ -37,23 +47,17 @@ def range_chunks(df: DataFrame, keys: list[str], order: list[str], num_chunks: i
     ranges and adaptive execution merges neighbouring ones up to its advisory
     partition size; merged ranges stay contiguous and ordered, so chunks keep
     their meaning while their size follows the data.
+
+    The range exchange samples its input in a job of its own before shuffling
+    it, which would run the upstream work (decoding) twice; the input, already
+    narrowed to the scan's columns, is written once first and both passes read it.
     """
-    checkpoint_dir(df.sparkSession)
     cols = [F.col(c) for c in keys + order]
-    ranged = df.repartitionByRange(num_chunks, *cols) if num_chunks else df.repartitionByRange(*cols)
+    narrow = materialize(df)
+    ranged = narrow.repartitionByRange(num_chunks, *cols) if num_chunks else narrow.repartitionByRange(*cols)
     return ranged.withColumn(CHUNK, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the reliable checkpoint folder and read it back.
-
-    For a result several branches of a plan read (decoded events feeding counts,
-    sessions and alerts), so the upstream work runs once and lineage is cut.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _key_window(keys: list[str]) -> Window:
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 
