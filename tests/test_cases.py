@@ -184,3 +184,13 @@ def test_generator_laws(spark):
             assert abs(share[choice] / n - p) <= 4 * math.sqrt(p * (1 - p) / n) + 0.001
     again = generate_events(profiles, weights, seed=3, block_size=3000).collect()
     assert {r.seq: (r.user_id, r.event_id) for r in again} == {r.seq: (r.user_id, r.event_id) for r in rows}
+
+
+def test_kafka_settings():
+    from clickpulse.sources.topic import _kafka_options
+    from clickpulse.streaming.jobs import KAFKA_PRODUCER_OPTIONS
+
+    opts = _kafka_options("broker:9092", "member-activity", {"maxOffsetsPerTrigger": "1000"})
+    assert opts["startingOffsets"] == "earliest" and opts["subscribe"] == "member-activity"
+    assert opts["maxOffsetsPerTrigger"] == "1000"
+    assert KAFKA_PRODUCER_OPTIONS == {"kafka.acks": "all", "kafka.retries": "3", "kafka.compression.type": "snappy"}
