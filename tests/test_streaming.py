@@ -128,3 +128,12 @@ def test_rows_dropped_metric_is_a_count(spark):
     q = J.start(stream.select(F.col("x")), os.path.join(root, "out"), os.path.join(root, "ck"), {"availableNow": True})
     q.awaitTermination()
     assert J.rows_dropped_as_late(q) == 0
+
+
+def test_partly_late_click_counts_in_open_windows_only(spark):
+    replay = Replay(spark, A.stream_sliding_click_count)
+    replay.add([("999", 120000, "view")])
+    replay.add([("999", 120001, "view")])
+    replay.add([("101", 101000, "click")])
+    rows = replay.add([("999", 400000, "view")])
+    assert sorted(r.window_start_ms - BASE for r in rows if r.user_id == "101") == [90000, 95000, 100000]
