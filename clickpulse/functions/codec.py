@@ -1,8 +1,9 @@
 """Column expressions that decode and encode the five-field activity event.
 
 Wire form: one JSON object ``{"userId", "eventId", "eventType", "pageId",
-"timestamp"}``.  Decoding parses each payload once with ``try_parse_json`` into a
-VARIANT and checks the binding rules on it, all in JVM expressions:
+"timestamp"}``.  Decoding parses each payload with ``try_parse_json`` into a
+VARIANT, checks the binding rules on it, and reads the five field texts with one
+``from_json``; all of it is JVM expressions:
 
 * the payload is UTF-8 text holding one JSON object; text after the object is
   ignored, names must be double-quoted (single quotes, ``NaN``, truncation fail
@@ -16,8 +17,9 @@ VARIANT and checks the binding rules on it, all in JVM expressions:
   rejects the record.
 
 ``schema_of_variant`` renders the parsed object's field types as
-``OBJECT<name: TYPE, ...>`` with names sorted; one regular expression over it
-checks the name set and that all values are scalars.
+``OBJECT<name: TYPE, ...>`` with names sorted; string tests and one regular
+expression over it check the name set and that all values are scalars.  A
+repeated name fails the VARIANT parse, so it rejects the record.
 """
 
 from __future__ import annotations
