@@ -223,39 +223,59 @@ def read_landed(spark, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).select(*[c.split()[0] for c in schema.split(", ")])
 
 
-def upsert_user_totals(records: DataFrame, table_dir: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+def upsert_user_totals(records: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None,
+                       compact_every: int = 8) -> StreamingQuery:
     """Keep ``user_id, event_count, last_ts_ms`` per user, merged by each micro-batch.
 
-    Version ``v`` of the table is written by batch ``v`` from the latest version
-    before it plus the batch's own totals; a replayed batch recomputes the same
-    version from the same inputs, so it is never counted twice.
+    Batch ``b`` writes its own per-user totals as delta ``b``, touching only the
+    users it saw; every ``compact_every`` batches the latest base and the deltas
+    after it are merged into base version ``b``.  ``read_user_totals`` reads the
+    latest base plus the later deltas.  Every file a batch writes is a function of
+    the batch and of earlier versions, so a replayed batch rewrites the same
+    content and nothing is counted twice.
     """
     events = _events(_decoded_topic(records))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         delta = batch.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count"),
                                              F.max("ts_ms").alias("last_ts_ms"))
-        previous = latest_version(spark, table_dir, before=batch_id)
-        if previous is not None:
-            old = spark.read.parquet(os.path.join(table_dir, f"v={previous}"))
-            delta = (old.unionByName(delta).groupBy("user_id")
-                     .agg(F.sum("event_count").alias("event_count"), F.max("last_ts_ms").alias("last_ts_ms")))
-        delta.write.mode("overwrite").parquet(os.path.join(table_dir, f"v={batch_id}"))
+        delta.write.mode("overwrite").parquet(os.path.join(table_dir, "deltas", f"b={batch_id}"))
+        if (batch_id + 1) % compact_every == 0:
+            merged = _totals_upto(batch.sparkSession, table_dir, batch_id)
+            merged.write.mode("overwrite").parquet(os.path.join(table_dir, "base", f"v={batch_id}"))
     return (events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or EVERY_5_SECONDS)).start())
 
 
-def latest_version(spark, table_dir: str, before: int | None = None) -> int | None:
-    """Largest complete version number of a totals table, optionally below ``before``."""
-    versions = []
-    for name in fs.list_names(spark, table_dir):
-        if name.startswith("v=") and fs.exists(spark, os.path.join(table_dir, name, "_SUCCESS")):
-            v = int(name[2:])
-            if before is None or v < before:
-                versions.append(v)
-    return max(versions) if versions else None
+def _versions(spark, folder: str, prefix: str) -> list[int]:
+    """Numbers of the complete ``<prefix><n>`` folders under ``folder``."""
+    out = []
+    for name in fs.list_names(spark, folder):
+        if name.startswith(prefix) and fs.exists(spark, os.path.join(folder, name, "_SUCCESS")):
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def _totals_upto(spark, table_dir: str, last_batch: int | None = None) -> DataFrame:
+    """Totals per user from the latest base at or below ``last_batch`` and the deltas
+    after it, up to ``last_batch`` (all when None)."""
+    limit = last_batch if last_batch is not None else float("inf")
+    bases = [v for v in _versions(spark, os.path.join(table_dir, "base"), "v=") if v <= limit]
+    base = bases[-1] if bases else -1
+    deltas = [b for b in _versions(spark, os.path.join(table_dir, "deltas"), "b=") if base < b <= limit]
+    paths = ([os.path.join(table_dir, "base", f"v={base}")] if bases else []) + \
+        [os.path.join(table_dir, "deltas", f"b={b}") for b in deltas]
+    schema = "user_id string, event_count bigint, last_ts_ms bigint"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    parts = spark.read.schema(schema).parquet(*paths)
+    return parts.groupBy("user_id").agg(F.sum("event_count").cast("bigint").alias("event_count"),
+                                        F.max("last_ts_ms").alias("last_ts_ms"))
+
+
+def read_user_totals(spark, table_dir: str) -> DataFrame:
+    """The current totals table written by ``upsert_user_totals``."""
+    return _totals_upto(spark, table_dir)
 
 
 def synthetic_event_stream(spark, profiles: DataFrame, weights: DataFrame, profile: str,
