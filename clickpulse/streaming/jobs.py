@@ -237,16 +237,22 @@ def upsert_user_totals(records: DataFrame, table_dir: str, checkpoint: str, trig
     events = _events(_decoded_topic(records))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count"),
-                                             F.max("ts_ms").alias("last_ts_ms"))
-        delta.write.mode("overwrite").parquet(os.path.join(table_dir, "deltas", f"b={batch_id}"))
-        if (batch_id + 1) % compact_every == 0:
-            merged = _totals_upto(batch.sparkSession, table_dir, batch_id)
-            merged.write.mode("overwrite").parquet(os.path.join(table_dir, "base", f"v={batch_id}"))
+        merge_into_totals(batch, batch_id, table_dir, compact_every)
     return (events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or EVERY_5_SECONDS)).start())
 
 
+def merge_into_totals(events: DataFrame, batch_id: int, table_dir: str, compact_every: int = 8) -> None:
+    """Merge one micro-batch of events into the totals table as delta ``batch_id``,
+    compacting when ``batch_id + 1`` is a multiple of ``compact_every``."""
+    delta = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count"),
+                                          F.max("ts_ms").alias("last_ts_ms"))
+    delta.write.mode("overwrite").parquet(os.path.join(table_dir, "deltas", f"b={batch_id}"))
+    if (batch_id + 1) % compact_every == 0:
+        merged = _totals_upto(events.sparkSession, table_dir, batch_id)
+        merged.write.mode("overwrite").parquet(os.path.join(table_dir, "base", f"v={batch_id}"))
+
+
 def _versions(spark, folder: str, prefix: str) -> list[int]:
     """Numbers of the complete ``<prefix><n>`` folders under ``folder``."""
     out = []

@@ -137,3 +137,27 @@ def test_partly_late_click_counts_in_open_windows_only(spark):
     replay.add([("101", 101000, "click")])
     rows = replay.add([("999", 400000, "view")])
     assert sorted(r.window_start_ms - BASE for r in rows if r.user_id == "101") == [90000, 95000, 100000]
+
+
+def test_totals_merge_is_idempotent_under_replay(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="clickpulse-totals-test-"), "totals")
+    schema = "user_id string, ts_ms bigint"
+    batches = [[("a", 1), ("b", 2)], [("a", 5)], [("c", 3), ("a", 4)], [("b", 9)]]
+    for i, rows in enumerate(batches):
+        J.merge_into_totals(spark.createDataFrame(rows, schema), i, table, compact_every=2)
+        if i in (1, 2):
+            # A batch replayed after a failure writes the same delta (and base) again.
+            J.merge_into_totals(spark.createDataFrame(rows, schema), i, table, compact_every=2)
+    got = {r.user_id: (r.event_count, r.last_ts_ms) for r in J.read_user_totals(spark, table).collect()}
+    assert got == {"a": (3, 5), "b": (2, 9), "c": (1, 3)}
+
+
+def test_land_once_adds_nothing_twice(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="clickpulse-land-test-"), "events")
+    rows = spark.createDataFrame([(0, i, f"u{i}") for i in range(5)], "partition int, offset bigint, user_id string")
+    rows = rows.withColumn(J.LANDING, J.topic_landing(F.col("partition"), F.col("offset")))
+    J.land_once(rows.where("offset < 3"), table, ["partition", "offset"])
+    J.land_once(rows, table, ["partition", "offset"])
+    J.land_once(rows, table, ["partition", "offset"])
+    got = sorted(r.offset for r in spark.read.parquet(table).collect())
+    assert got == [0, 1, 2, 3, 4]
