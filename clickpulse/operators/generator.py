@@ -12,9 +12,9 @@ topic; weighted choices give the values of ``userId``, ``eventType`` and
 
 Draws come from a seeded 64-bit hash of ``(seed, profile, seq, field)``, so the
 output is the same under any partitioning and on every retry.  Rows are made in
-blocks: the profile table is expanded to one row per block of ``block_size``
-sequence numbers, the blocks are spread over tasks, and each task expands its
-blocks; no task holds a whole profile.
+blocks: the profile table is expanded to one row per block of sequence
+numbers, the blocks are spread over tasks, and each task expands its blocks; no
+task holds a whole profile.
 """
 
 from __future__ import annotations
@@ -54,17 +54,27 @@ def _uniform(seed: int, field: str, modulus: F.Column) -> F.Column:
     return F.pmod(h, modulus)
 
 
-def sequence_rows(profiles: DataFrame, block_size: int = 100000) -> DataFrame:
-    """``profile, seq`` for seq in ``[0, total_events)`` of each profile, made in blocks."""
-    blocks = profiles.select(
-        "profile",
-        F.col("total_events").cast("bigint").alias("total_events"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"),
-                             F.greatest(F.ceil(F.col("total_events") / block_size) - 1, F.lit(-1)).cast("bigint")))
-        .alias("_block"))
-    spread = blocks.repartition("profile", "_block")
-    lo = F.col("_block") * block_size
-    hi = F.least(lo + block_size, F.col("total_events")) - 1
+def sequence_rows(profiles: DataFrame, min_block: int = 10000, max_blocks: int = 10000) -> DataFrame:
+    """``profile, seq`` for seq in ``[0, total_events)`` of each profile, made in blocks.
+
+    A profile is cut into blocks of at least ``min_block`` and at most
+    ``max_blocks`` blocks, so both the block table and each block stay bounded
+    whatever the total; blocks are spread over tasks before they are expanded.
+    """
+    total = F.col("total_events").cast("bigint")
+    size = F.greatest(F.lit(min_block).cast("bigint"), F.ceil(total / max_blocks).cast("bigint"))
+    blocks = (profiles.select("profile", total.alias("total_events"), size.alias("_size"))
+              .select("profile", "total_events", "_size",
+                      F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                           (F.ceil(F.col("total_events") / F.col("_size")) - 1).cast("bigint")))
+                      .alias("_block"))
+              .where(F.col("_block") * F.col("_size") < F.col("total_events")))
+    # An explicit count: adaptive execution would merge this tiny exchange into one
+    # partition and expand every block in a single task.
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = blocks.repartition(tasks, "profile", "_block")
+    lo = F.col("_block") * F.col("_size")
+    hi = F.least(lo + F.col("_size"), F.col("total_events")) - 1
     return spread.select("profile", F.explode(F.sequence(lo, hi)).alias("seq"))
 
 
@@ -94,9 +104,9 @@ def draw_events(seq_rows: DataFrame, profiles: DataFrame, weights: DataFrame, se
                       ts_ms.alias("ts_ms"))
 
 
-def generate_events(profiles: DataFrame, weights: DataFrame, seed: int = 0, block_size: int = 100000) -> DataFrame:
+def generate_events(profiles: DataFrame, weights: DataFrame, seed: int = 0, min_block: int = 10000) -> DataFrame:
     """All events of every profile: ``total_events`` rows each, seq 0 upwards."""
-    return draw_events(sequence_rows(profiles, block_size), profiles, weights, seed)
+    return draw_events(sequence_rows(profiles, min_block), profiles, weights, seed)
 
 
 def producer_records(events: DataFrame) -> DataFrame:

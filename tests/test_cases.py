@@ -170,7 +170,7 @@ def test_generator_laws(spark):
          ("p", "eventType", "click", 5), ("p", "eventType", "scroll", 1),
          ("p", "pageId", "home", 1), ("p", "pageId", "home ", 1)],
         "profile string, field string, choice string, weight int")
-    rows = generate_events(profiles, weights, seed=3, block_size=7000).collect()
+    rows = generate_events(profiles, weights, seed=3, min_block=7000).collect()
     assert sorted(r.seq for r in rows) == list(range(20000))
     start = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp() * 1000)
     assert all(r.ts_ms == start + math.floor(r.seq * 1000 / 3.0) for r in rows)
@@ -182,7 +182,7 @@ def test_generator_laws(spark):
         assert set(share) == set(probs)
         for choice, p in probs.items():
             assert abs(share[choice] / n - p) <= 4 * math.sqrt(p * (1 - p) / n) + 0.001
-    again = generate_events(profiles, weights, seed=3, block_size=3000).collect()
+    again = generate_events(profiles, weights, seed=3, min_block=3000).collect()
     assert {r.seq: (r.user_id, r.event_id) for r in again} == {r.seq: (r.user_id, r.event_id) for r in rows}
 
 
