@@ -111,3 +111,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = after
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
+
+
+def meeting_tasks(members: DataFrame, visitors: DataFrame, group: str, key: str, block: int) -> DataFrame:
+    """Rows of both tables, which have the same columns, once for each ``task`` they take part in.
+
+    Every visitor of a group meets every member of it in exactly one task, which holds
+    about ``block`` of each at most.  ``visits`` tells visitors from members.
+    """
+    sizes = (members.groupBy(group).agg(F.ceil(F.count("*") / block).alias("_members"))
+             .join(visitors.groupBy(group).agg(F.ceil(F.count("*") / block).alias("_visitors")), group))
+
+    def dealt(rows: DataFrame, own: str, other: str, visits: bool) -> DataFrame:
+        out = (rows.join(sizes, group).withColumn("_own", F.pmod(F.xxhash64(key, F.lit(1)), F.col(own)))
+               .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))))
+        pair = ("_other", "_own") if visits else ("_own", "_other")
+        return out.withColumn("task", F.xxhash64(group, *pair)).withColumn("visits", F.lit(visits)).drop(
+            "_members", "_visitors", "_own", "_other", group)
+
+    return dealt(members, "_members", "_visitors", False).unionByName(dealt(visitors, "_visitors", "_members", True))

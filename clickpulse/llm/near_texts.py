@@ -30,6 +30,8 @@ BAND_ROWS = 4
 MIN_PERCENT = 75
 #: Agreeing coordinates of a candidate: 4.5 standard deviations below what a pair at the threshold has.
 MIN_AGREEING = 74
+#: Sketches are small, so a block holds more of them than of whole texts, and large groups are repeated less.
+SKETCH_BLOCK = 1024
 
 _BAND_FACTORS = np.arange(1, 2 * BAND_ROWS, 2, dtype=np.uint64)
 
@@ -122,7 +124,7 @@ def near_text_groups(docs: DataFrame) -> DataFrame:
     # Bands with the same members would repeat the same comparisons: one of them is enough.
     shared = (keys.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
               .where("n > 1").groupBy("n", "members").agg(F.min("band").alias("band")).select("band"))
-    meeting = comparison_tasks(keys.join(shared, "band"), "band", "node").select("task", "node")
+    meeting = comparison_tasks(keys.join(shared, "band"), "band", "node", SKETCH_BLOCK).select("task", "node")
     similar = by_task(meeting.join(nodes.select("node", "coordinates"), "node")).mapInArrow(
         _similar_sketches, "a bigint, b bigint")
     clusters = connected_components(similar)
