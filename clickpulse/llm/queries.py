@@ -21,6 +21,7 @@ from clickpulse.llm.near_vectors import near_vector_groups
 from clickpulse.llm.quality import QualityModel, fit_quality
 from clickpulse.llm.sharding import shard_records
 from clickpulse.llm.vector_search import nearest_vectors
+from clickpulse.llm.web_archives import read_archives, write_archives
 from clickpulse.session import checkpoint_dir
 from clickpulse.sources.topic import table_path
 
@@ -110,3 +111,12 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, among all."""
     return nearest_vectors(spark.read.parquet(table_path(folder, "embeddings")), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as it stands in WARC archives written from the table and read back."""
+    pages = spark.read.parquet(table_path(folder, "pages"))
+    archives = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4()}"
+    write_archives(pages.select(F.col("page_id").alias("key"), F.col("url").alias("uri"), F.col("html").alias("payload")), archives)
+    return read_archives(spark, archives, payloads=False).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "uri")
