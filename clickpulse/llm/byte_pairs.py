@@ -15,7 +15,7 @@ import base64
 import codecs
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,8 +29,9 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 WINDOW = 1 << 20
 #: Bytes of a piece after which the tokens that can no longer change are emitted.
 LOOKAHEAD = 4096
-MAX_TRANSITIONS = 1_000_000
-MAX_PIECES, MAX_PIECE_LENGTH = 500_000, 64
+#: Transitions, neighbours and short pieces that are kept, together about 200 MB, before they are forgotten.
+MAX_TRANSITIONS = 200_000
+MAX_PIECES, MAX_PIECE_LENGTH = 200_000, 64
 
 _CUT = regex.compile(r"(?<=\S)(?=\s)")
 
@@ -140,10 +141,14 @@ class Encoding(dict):
 
     def __init__(self, ranks: dict[bytes, int], pieces: str = PIECES):
         super().__init__()
-        self.transducer = Transducer(ranks)
+        self.ranks = ranks
         self.pieces = regex.compile(pieces)
         self.tokens = {rank: token for token, rank in ranks.items()}
 
+    @cached_property
+    def transducer(self) -> Transducer:
+        return Transducer(self.ranks)
+
     def __missing__(self, piece: str) -> bytes:
         packed = np.array(self.transducer.encode(piece.encode("utf-8", "replace")), "<u4").tobytes()
         if len(piece) <= MAX_PIECE_LENGTH:
