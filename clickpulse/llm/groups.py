@@ -9,10 +9,11 @@ of blocks, so no task holds more than two blocks however large a group is.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators.ordered import materialize
@@ -20,6 +21,18 @@ from clickpulse.operators.ordered import materialize
 BLOCK = 128
 
 
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send at most ``rows`` rows at once to Python in the jobs run inside: whole texts can be long."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def comparison_tasks(members: DataFrame, group: str, member: str, block: int = BLOCK) -> DataFrame:
     """Rows of ``members`` once for each ``task`` they take part in.
 

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.groups import by_task, comparison_tasks, connected_components, sorted_groups, spanning_links
+from clickpulse.llm.groups import (by_task, comparison_tasks, connected_components, rows_per_batch, sorted_groups,
+                                   spanning_links)
 from clickpulse.llm.shingles import SKETCH_SIZE, mix, shingle_hashes, sketch
 from clickpulse.operators.ordered import materialize
 
@@ -32,6 +33,8 @@ MIN_PERCENT = 75
 MIN_AGREEING = 74
 #: Sketches are small, so a block holds more of them than of whole texts, and large groups are repeated less.
 SKETCH_BLOCK = 1024
+#: Whole texts that a worker gets at once.
+TEXTS_PER_BATCH = 1000
 
 _BAND_FACTORS = np.arange(1, 2 * BAND_ROWS, 2, dtype=np.uint64)
 
@@ -112,8 +115,9 @@ def near_text_groups(docs: DataFrame) -> DataFrame:
     without an id is never a group's smallest; alone, it is kept with a null component.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    drawn = materialize(texts.mapInArrow(
-        _sketches, "doc_id bigint, n_shingles bigint, set_print binary, coordinates binary, bands array<bigint>"))
+    with rows_per_batch(docs.sparkSession, TEXTS_PER_BATCH):
+        drawn = materialize(texts.mapInArrow(
+            _sketches, "doc_id bigint, n_shingles bigint, set_print binary, coordinates binary, bands array<bigint>"))
     sets = (drawn.where("n_shingles > 0").groupBy("set_print", "n_shingles").agg(F.min("doc_id").alias("node"))
             .where("node is not null"))
     nodes = materialize(drawn.join(sets.select("node", F.col("set_print").alias("_print")),
@@ -132,7 +136,8 @@ def near_text_groups(docs: DataFrame) -> DataFrame:
     verified = by_task(comparison_tasks(clusters, "component", "node").select("task", "node")
                        .join(texts.select(F.col("doc_id").alias("node"), "text"), "node")).mapInArrow(
         _equal_enough, "a bigint, b bigint")
-    components = connected_components(verified)
+    with rows_per_batch(docs.sparkSession, TEXTS_PER_BATCH):
+        components = connected_components(verified)
 
     found = sets.join(components, "node", "left").select(
         "set_print", "n_shingles", F.coalesce("component", "node").alias("component"))
