@@ -179,6 +179,11 @@ class Encoding(dict):
             yield machine.decode(b"".join(map(self.tokens.__getitem__, np.frombuffer(chunk, "<u4").tolist())))
         yield machine.decode(b"", final=True)
 
+    def text(self, ids: bytes | None) -> str:
+        """The whole text of packed ids."""
+        ids = ids or b""
+        return "".join(self.decode(ids[k:k + 4 * WINDOW] for k in range(0, len(ids), 4 * WINDOW)))
+
 
 @lru_cache(maxsize=2)
 def _encoding(lines: bytes, pieces: str) -> Encoding:
@@ -211,7 +216,18 @@ class BytePairs:
         @F.pandas_udf("string")
         def decoded(packed: pd.Series) -> pd.Series:
             encoding = _encoding(sent.value, pieces)
-            windows = lambda ids: (ids[k:k + 4 * WINDOW] for k in range(0, len(ids), 4 * WINDOW))
-            return pd.Series(["".join(encoding.decode(windows(ids or b""))) for ids in packed], dtype=object)
+            return pd.Series([encoding.text(ids) for ids in packed], dtype=object)
 
         return decoded(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """``ids`` of each text and the ``text`` that they decode to, in one pass."""
+        sent, pieces = self.sent, self.pieces
+
+        @F.pandas_udf("ids binary, text string")
+        def both(texts: pd.Series) -> pd.DataFrame:
+            encoding = _encoding(sent.value, pieces)
+            ids = [encoding.encode(text) for text in texts]
+            return pd.DataFrame({"ids": ids, "text": [encoding.text(x) for x in ids]})
+
+        return both(text)

@@ -101,8 +101,8 @@ def _at_leaves(docs: DataFrame, levels: list[str], table: DataFrame) -> DataFram
 def times_taken(docs: DataFrame, levels: list[str], cuts: DataFrame, seed: int) -> DataFrame:
     """``docs`` with ``times``: how many epochs of the mixture hold the document; those with none are left out."""
     found = _at_leaves(docs, levels, cuts)
-    place = _place(docs["doc_id"], F.col("epochs"), seed)
-    times = (F.col("epochs") + (place <= F.col("cut")).cast("int")).cast("int")
+    place = _place(docs["doc_id"], cuts["epochs"], seed)
+    times = (cuts["epochs"] + (place <= cuts["cut"]).cast("int")).cast("int")
     return found.select(*[docs[c] for c in docs.columns], times.alias("times")).where("times > 0")
 
 

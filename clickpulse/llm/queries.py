@@ -48,9 +48,9 @@ def token_ids(spark: SparkSession, folder: str, ranks_file: str | None = None) -
     ``ranks_file`` defaults to ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR`` names.
     """
     pairs = BytePairs(spark, ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    ids = spark.read.parquet(table_path(folder, "documents")).select("doc_id", pairs.encode("text").alias("ids"))
-    return ids.select("doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
-                      F.sha2("ids", 256).alias("ids_sha256"), F.sha2(pairs.decode("ids"), 256).alias("decoded_sha256"))
+    coded = spark.read.parquet(table_path(folder, "documents")).select("doc_id", pairs.round_trip("text").alias("coded"))
+    return coded.select("doc_id", (F.length("coded.ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
