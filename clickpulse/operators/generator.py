@@ -63,7 +63,7 @@ def sequence_rows(profiles: DataFrame, min_block: int = 10000, max_blocks: int =
     """
     total = F.col("total_events").cast("bigint")
     size = F.greatest(F.lit(min_block).cast("bigint"), F.ceil(total / max_blocks).cast("bigint"))
-    blocks = (profiles.select("profile", total.alias("total_events"), size.alias("_size"))
+    blocks = (profiles.where("total_events > 0").select("profile", total.alias("total_events"), size.alias("_size"))
               .select("profile", "total_events", "_size",
                       F.explode(F.sequence(F.lit(0).cast("bigint"),
                                            (F.ceil(F.col("total_events") / F.col("_size")) - 1).cast("bigint")))
