@@ -10,11 +10,12 @@ VARIANT, checks the binding rules on it, and reads the five field texts with one
   the parse);
 * every name is one of the five (exact case), and no value is an object or array;
 * ``userId`` is present and not null;
-* the four text fields take a JSON string verbatim (unescaped) or a JSON number's
-  digits; absent or null gives null;
-* ``timestamp`` (``ts_ms``) is an integer as is, a decimal number truncated toward
-  zero, or a string holding an integer; absent or null gives 0; anything else
-  rejects the record.
+* the four text fields take a JSON string verbatim (unescaped), or a number or
+  boolean as written; absent or null gives null;
+* ``timestamp`` (``ts_ms``) is a 64-bit integer as is, a decimal number truncated
+  toward zero, or a string holding an integer; absent or null gives 0; anything else
+  rejects the record;
+* ``event_time`` is null when no timestamp can hold ``ts_ms``.
 
 ``schema_of_variant`` renders the parsed object's field types as
 ``OBJECT<name: TYPE, ...>`` with names sorted; string tests and one regular
@@ -34,12 +35,14 @@ TEXT_FIELDS = {"userId": "user_id", "eventId": "event_id", "eventType": "event_t
 
 EVENT_COLUMNS = ["user_id", "event_id", "event_type", "page_id", "ts_ms", "event_time"]
 
-# Types schema_of_variant reports for JSON scalars a field may hold (not booleans).
-_SCALAR_TYPE = r"(?:STRING|BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE|VOID)"
+# Types schema_of_variant reports for JSON scalars a field may hold.
+_SCALAR_TYPE = r"(?:STRING|BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE|BOOLEAN|VOID)"
 _NAME = "(?:" + "|".join(sorted(WIRE_FIELDS)) + ")"
 _FIELD = f"{_NAME}: {_SCALAR_TYPE}"
 FLAT_EVENT_OBJECT = f"^OBJECT<(?:{_FIELD}(?:, {_FIELD})*)?>$"
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+# Epoch milliseconds that a timestamp, which counts microseconds in 64 bits, can hold.
+LAST_TIMESTAMP_MS = (1 << 63) // 1000 - 1
 
 # Reasons reported for rejected records, in the order the checks apply.
 REASON_NULL_VALUE = "null value"
@@ -49,7 +52,6 @@ REASON_NOT_OBJECT = "not a JSON object"
 REASON_NESTED = "object or array value"
 REASON_UNKNOWN_FIELD = "unknown field name"
 REASON_NO_USER = "userId absent or null"
-REASON_BOOLEAN = "boolean value"
 REASON_BAD_TIMESTAMP = "timestamp not an integer, decimal or integer text"
 
 
@@ -81,15 +83,28 @@ def variant_schema(parsed: Column) -> Column:
     return F.call_function("schema_of_variant", parsed)
 
 
+def number_as_written(text: Column, name: str) -> Column:
+    """The number of top-level field ``name`` as it stands in a flat object's text.
+
+    Inside a string a quote is escaped, so a quoted name before a colon is a name.
+    """
+    return F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+
+
 def timestamp_field(ftype: Column, value: Column) -> Column:
     """``ts_ms`` from the timestamp field's type and text, or null when it cannot bind."""
-    as_number = value.try_cast("decimal(38,9)").try_cast("bigint")
+    plain = F.substring_index(value, ".", 1).try_cast("bigint")
     return (F.when((ftype == "") | (ftype == "VOID"), F.lit(0).cast("bigint"))
             .when(ftype == "BIGINT", value.try_cast("bigint"))
-            .when(ftype.isin("DECIMAL", "DOUBLE"), as_number)
+            .when(ftype.isin("DECIMAL", "DOUBLE"), F.when(value.rlike("[eE]"), value.try_cast("double").try_cast("bigint")).otherwise(plain))
             .when((ftype == "STRING") & value.rlike(INTEGER_TEXT), value.try_cast("bigint")))
 
 
+def event_time(ts_ms: Column) -> Column:
+    """Epoch milliseconds as an instant; null when no timestamp can hold it."""
+    return F.when(ts_ms.between(-LAST_TIMESTAMP_MS, LAST_TIMESTAMP_MS), F.timestamp_millis(ts_ms))
+
+
 def decode_columns(text: Column, parsed: Column, schema: Column, texts: Column) -> dict[str, Column]:
     """All decode outputs for a payload, given its text, VARIANT, schema string and
     field texts (``field_texts``).
@@ -99,15 +114,21 @@ def decode_columns(text: Column, parsed: Column, schema: Column, texts: Column)
     below read them many times.  Checks are plain string searches on the schema
     where possible; the one regular expression validates the field names and types.
     """
-    fields = {col: texts[name] for name, col in TEXT_FIELDS.items()}
-    ts_ms = timestamp_field(_field_type(schema, "timestamp"), texts["timestamp"])
+    # Reading a field as text rewrites numbers that are not integers, so those are taken from the payload.
+    fractions = schema.contains(": DECIMAL") | schema.contains(": DOUBLE")
+
+    def written(name: str) -> Column:
+        fraction = fractions & _field_type(schema, name).isin("DECIMAL", "DOUBLE")
+        return F.when(fraction, number_as_written(text, name)).otherwise(texts[name])
+
+    fields = {col: written(name) for name, col in TEXT_FIELDS.items()}
+    ts_ms = timestamp_field(_field_type(schema, "timestamp"), written("timestamp"))
     nested = (F.locate("OBJECT<", schema, 2) > 0) | (F.locate("ARRAY<", schema, 1) > 0)
     reason = (F.when(text.isNull(), F.lit(REASON_NULL_VALUE))
               .when(~F.call_function("is_valid_utf8", text), F.lit(REASON_NOT_UTF8))
               .when(parsed.isNull(), F.lit(REASON_NOT_JSON))
               .when(~schema.startswith("OBJECT<"), F.lit(REASON_NOT_OBJECT))
               .when(nested, F.lit(REASON_NESTED))
-              .when(schema.contains(": BOOLEAN"), F.lit(REASON_BOOLEAN))
               .when(~schema.rlike(FLAT_EVENT_OBJECT), F.lit(REASON_UNKNOWN_FIELD))
               .when(fields["user_id"].isNull(), F.lit(REASON_NO_USER))
               .when(ts_ms.isNull(), F.lit(REASON_BAD_TIMESTAMP)))

@@ -2,7 +2,7 @@
 
 Windows are half-open ``[start, start + size)`` and aligned to the epoch; starts
 round down, also for times before 1970 (``pmod`` keeps the remainder
-non-negative).
+non-negative).  A start or end that 64 bits cannot hold is null.
 """
 
 from __future__ import annotations
@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 def tumbling_start(ts_ms: Column, size_ms: int) -> Column:
     """Start of the ``size_ms`` window holding ``ts_ms``."""
-    return ts_ms - F.pmod(ts_ms, F.lit(size_ms))
+    return F.try_subtract(ts_ms, F.pmod(ts_ms, F.lit(size_ms)).cast("bigint"))
+
+
+def window_end(start_ms: Column, size_ms: int) -> Column:
+    """End of the ``size_ms`` window that starts at ``start_ms``."""
+    return F.try_add(start_ms, F.lit(size_ms).cast("bigint"))
 
 
 def sliding_starts(ts_ms: Column, size_ms: int, slide_ms: int) -> Column:
@@ -24,7 +29,7 @@ def sliding_starts(ts_ms: Column, size_ms: int, slide_ms: int) -> Column:
         raise ValueError("window size and slide must be positive")
     count = -(-size_ms // slide_ms)
     base = tumbling_start(ts_ms, slide_ms)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda k: base - k.cast("bigint") * slide_ms)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda k: F.try_subtract(base, k.cast("bigint") * slide_ms))
     if size_ms % slide_ms == 0:
         return starts
-    return F.filter(starts, lambda s: s + size_ms > ts_ms)
+    return F.filter(starts, lambda s: ts_ms - s < size_ms)

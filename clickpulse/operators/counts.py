@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions.windows import sliding_starts, tumbling_start
+from clickpulse.functions.windows import sliding_starts, tumbling_start, window_end
 
 CLICK = "click"
 
@@ -31,7 +31,7 @@ def tumbling_count(events: DataFrame, size_ms: int = 60000) -> DataFrame:
             .select("user_id", tumbling_start(F.col("ts_ms"), size_ms).alias("window_start_ms"))
             .groupBy("user_id", "window_start_ms")
             .agg(F.count(F.lit(1)).alias("event_count"))
-            .select("user_id", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
+            .select("user_id", "window_start_ms", window_end(F.col("window_start_ms"), size_ms).alias("window_end_ms"),
                     "event_count"))
 
 
@@ -50,7 +50,7 @@ def sliding_click_count(events: DataFrame, size_ms: int = 30000, slide_ms: int =
     return (sliding_windows(click_events(events, event_type), size_ms, slide_ms)
             .groupBy("user_id", "window_start_ms")
             .agg(F.count(F.lit(1)).alias("click_count"))
-            .select("user_id", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
+            .select("user_id", "window_start_ms", window_end(F.col("window_start_ms"), size_ms).alias("window_end_ms"),
                     "click_count"))
 
 

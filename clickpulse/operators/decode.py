@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions.codec import decode_columns, field_texts, parse_payload, payload_text, variant_schema
+from clickpulse.functions.codec import decode_columns, event_time, field_texts, parse_payload, payload_text, variant_schema
 
 EVENT_FIELDS = ["user_id", "event_id", "event_type", "page_id", "ts_ms", "event_time"]
 TOPIC_EVENT_COLUMNS = ["partition", "offset", *EVENT_FIELDS]
@@ -53,7 +53,7 @@ def decode_text(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     fields = ["user_id", "event_id", "event_type", "page_id", "ts_ms", "reason"]
     decoded = _computed_once(typed, [*keep, "_text"], {c: cols[c] for c in fields})
     return (decoded
-            .withColumn("event_time", F.timestamp_millis(F.col("ts_ms")))
+            .withColumn("event_time", event_time(F.col("ts_ms")))
             .withColumn("accepted", F.col("reason").isNull()))
 
 

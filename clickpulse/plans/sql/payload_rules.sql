@@ -1,7 +1,7 @@
 -- The binding rules of an activity payload, over a relation payloads(k1, k2, text).
 -- A payload binds when it starts with one flat JSON object (text after it is ignored)
--- whose names are among the five fields, each at most once, with scalar values that
--- are not booleans, and a non-null userId; ts_ms is an integer timestamp, a decimal
+-- whose names are among the five fields, each at most once, with scalar values and a
+-- non-null userId; ts_ms is an integer timestamp, a decimal
 -- one truncated toward zero, an integer in a string, or 0 when absent or null.
 SELECT k1, k2, user_id, event_id, event_type, page_id, ts_ms, epoch_ms(ts_ms) AS event_time
 FROM (
@@ -29,8 +29,8 @@ FROM (
     WHERE ks IS NOT NULL)
 WHERE len(ks) = len(list_distinct(ks))
   AND list_has_all(['userId', 'eventId', 'eventType', 'pageId', 'timestamp'], ks)
-  AND coalesce(tu, 'NULL') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
-  AND coalesce(te, 'NULL') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
-  AND coalesce(tt, 'NULL') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
-  AND coalesce(tp, 'NULL') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+  AND coalesce(tu, 'NULL') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+  AND coalesce(te, 'NULL') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN', 'NULL')
+  AND coalesce(tt, 'NULL') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN', 'NULL')
+  AND coalesce(tp, 'NULL') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN', 'NULL')
   AND ts_ms IS NOT NULL

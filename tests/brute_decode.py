@@ -62,7 +62,7 @@ def decode(value: bytes | str | None):
         if v is None:
             out[col] = None
         elif isinstance(v, bool):
-            return None
+            out[col] = str(v).lower()
         else:
             out[col] = str(v)
     if out["user_id"] is None:

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickpulse.operators.counts import sliding_click_count, tumbling_count
 from clickpulse.operators.decode import (
     accepted_events,
     decode_upload_lines,
@@ -45,7 +46,16 @@ CASES = [
     ("{}", None),
     (None, None),
     ('{"userId":null,"timestamp":5}', None),
-    ('{"userId":true,"timestamp":5}', None),
+    ('{"userId":true,"timestamp":5}', ("true", None, None, None, 5)),
+    ('{"userId":"1","timestamp":true}', None),
+    ('{"userId":"1","timestamp":1.9999999999}', ("1", None, None, None, 1)),
+    ('{"userId":"1","timestamp":1772412035123.99999999999}', ("1", None, None, None, 1772412035123)),
+    ('{"userId":"1","timestamp":-0.5}', ("1", None, None, None, 0)),
+    ('{"userId":"1","timestamp":"5\\n"}', None),
+    ('{"userId":"1","timestamp":" 5"}', None),
+    ('{"userId":"1","timestamp":9223372036854775807}', ("1", None, None, None, 9223372036854775807)),
+    ('{"userId":"1","timestamp":9223372036854775808}', None),
+    ('{"userId":1.50,"eventId":1e3,"pageId":"\\"eventId\\":2.5","timestamp":5}', ("1.50", "1e3", None, '"eventId":2.5', 5)),
     ('{"userId":"1","timestamp":NaN}', None),
     ('{"userId":"1","timestamp":99999999999999999999}', None),
     ('{"userId":" 7","eventId":9,"eventType":"Click","pageId":"a\\"b\\\\c\\u00e9","timestamp":1772412035}',
@@ -79,6 +89,15 @@ def test_event_time_is_utc_instant(spark):
     assert row.ms == 1704067200000
 
 
+def test_windows_over_extreme_times(spark):
+    payloads = [f'{{"userId":"1","eventType":"click","timestamp":{t}}}' for t in (2**63 - 1, -2**63, 2**53, 5)]
+    events = accepted_events(_records(spark, payloads))
+    assert {r.event_time is None for r in events.where("abs(cast(ts_ms as double)) > 1e18").collect()} == {True}
+    assert sum(r.event_count for r in tumbling_count(events).collect()) == 4
+    assert {r.window_end_ms for r in tumbling_count(events).collect()} >= {60000}
+    assert sliding_click_count(events).where("window_start_ms = 0").first().click_count == 1
+
+
 def test_invalid_utf8_rejected(spark):
     rows = [(0, 0, bytearray(b'{"userId":"\xff","timestamp":5}'))]
     records = spark.createDataFrame(rows, RECORD_SCHEMA)
