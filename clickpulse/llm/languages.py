@@ -109,9 +109,12 @@ def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE)
     chosen by hashed id.  Null texts and null languages teach nothing.
     """
     known = docs.where("lang is not null and text is not null").select("doc_id", "text", F.col("lang").alias("_lang"))
-    sizes = known.groupBy("_lang").agg(F.count("*").alias("_texts"))
+    sizes = known.groupBy("_lang").count().collect()  # one row for each language
+    if not sizes:
+        return LanguageModel([], np.zeros((1 << HASH_BITS, 0), np.float32))
+    texts = F.create_map(*[F.lit(x) for row in sizes for x in row])[F.col("_lang")]
     place = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) / 1_000_000
-    chosen = known.join(sizes, "_lang").where(place * F.col("_texts") < texts_per_language)
+    chosen = known.where(place * texts < texts_per_language)
 
     def counted(batches):
         totals: dict[str, np.ndarray] = {}

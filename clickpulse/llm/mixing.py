@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.ordered import materialize
 
-#: Parts of a leaf's order whose tokens are summed before the part that holds the end of its budget is read.
-PARTS = 4096
+#: Up to this many leaves, their table is sent to the documents; beyond it, both are shuffled.
+MOST_SENT_LEAVES = 20_000
 
 
 def _place(key: Column, epoch: Column, seed: int) -> Column:
@@ -116,4 +116,6 @@ def mix(docs: DataFrame, levels: list[str], tokens: Column, weights: dict[tuple[
     """
     sized = materialize(docs.select("doc_id", *levels, F.coalesce(tokens, F.lit(0)).cast("bigint").alias("tokens")))
     cuts = materialize(leaf_cuts(sized, levels, leaf_budgets(sized, levels, weights, budget, max_epochs), seed))
+    if cuts.count() <= MOST_SENT_LEAVES:
+        cuts = F.broadcast(cuts)
     return times_taken(docs, levels, cuts, seed)
