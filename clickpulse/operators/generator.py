@@ -54,28 +54,27 @@ def _uniform(seed: int, field: str, modulus: F.Column) -> F.Column:
     return F.pmod(h, modulus)
 
 
-def sequence_rows(profiles: DataFrame, min_block: int = 10000, max_blocks: int = 10000) -> DataFrame:
+def sequence_rows(profiles: DataFrame, block: int = 10000) -> DataFrame:
     """``profile, seq`` for seq in ``[0, total_events)`` of each profile, made in blocks.
 
-    A profile is cut into blocks of at least ``min_block`` and at most
-    ``max_blocks`` blocks, so both the block table and each block stay bounded
-    whatever the total; blocks are spread over tasks before they are expanded.
+    A profile is cut into groups of ``block`` blocks and those into blocks of ``block``
+    events, so no array grows with the total; blocks are spread over tasks before they
+    are expanded.  A profile without events gives no rows.
     """
-    total = F.col("total_events").cast("bigint")
-    size = F.greatest(F.lit(min_block).cast("bigint"), F.ceil(total / max_blocks).cast("bigint"))
-    blocks = (profiles.where("total_events > 0").select("profile", total.alias("total_events"), size.alias("_size"))
-              .select("profile", "total_events", "_size",
-                      F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                           (F.ceil(F.col("total_events") / F.col("_size")) - 1).cast("bigint")))
-                      .alias("_block"))
-              .where(F.col("_block") * F.col("_size") < F.col("total_events")))
+    def cut(rows: DataFrame, size: int, out: str) -> DataFrame:
+        last = F.least(F.col("_end"), F.col("total_events")) - 1
+        starts = F.sequence(F.col("_start"), last, F.lit(size).cast("bigint"))
+        return (rows.select("profile", "total_events", F.explode(starts).alias(out))
+                .select("profile", "total_events", F.col(out).alias("_start"), (F.col(out) + size).alias("_end")))
+
+    whole = profiles.where("total_events > 0").select(
+        "profile", F.col("total_events").cast("bigint").alias("total_events"), F.lit(0).cast("bigint").alias("_start"),
+        F.col("total_events").cast("bigint").alias("_end"))
+    blocks = cut(cut(whole, block * block, "_group"), block, "_block")
     # An explicit count: adaptive execution would merge this tiny exchange into one
     # partition and expand every block in a single task.
     tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = blocks.repartition(tasks, "profile", "_block")
-    lo = F.col("_block") * F.col("_size")
-    hi = F.least(lo + F.col("_size"), F.col("total_events")) - 1
-    return spread.select("profile", F.explode(F.sequence(lo, hi)).alias("seq"))
+    return cut(blocks.repartition(tasks, "profile", "_start"), 1, "seq").select("profile", F.col("_start").alias("seq"))
 
 
 def draw_events(seq_rows: DataFrame, profiles: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame:
@@ -104,9 +103,9 @@ def draw_events(seq_rows: DataFrame, profiles: DataFrame, weights: DataFrame, se
                       ts_ms.alias("ts_ms"))
 
 
-def generate_events(profiles: DataFrame, weights: DataFrame, seed: int = 0, min_block: int = 10000) -> DataFrame:
+def generate_events(profiles: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame:
     """All events of every profile: ``total_events`` rows each, seq 0 upwards."""
-    return draw_events(sequence_rows(profiles, min_block), profiles, weights, seed)
+    return draw_events(sequence_rows(profiles), profiles, weights, seed)
 
 
 def producer_records(events: DataFrame) -> DataFrame:
@@ -114,3 +113,29 @@ def producer_records(events: DataFrame) -> DataFrame:
     value = encode_json(F.col("user_id"), F.col("event_id"), F.col("event_type"), F.col("page_id"), F.col("ts_ms"))
     return events.select("profile", "seq", "topic", F.encode(F.col("user_id"), "UTF-8").alias("key"),
                          F.encode(value, "UTF-8").alias("value"))
+
+
+def mix_check(events: DataFrame, profiles: DataFrame, weights: DataFrame) -> DataFrame:
+    """``profile, field, choice, probability, observed_count, observed_share, within_limit``:
+    how often a run drew each choice, next to its probability.
+
+    A share is within the limit when it is at most four standard deviations and 0.001 off.
+    Share and limit are null for a profile without events.
+    """
+    drawn = events.groupBy("profile", "user_id", "event_type", "page_id").agg(F.count(F.lit(1)).alias("_events"))
+    columns = dict(zip(DRAWN_FIELDS, ["user_id", "event_type", "page_id"], strict=True))
+    fields = F.array(*[F.struct(F.lit(field).alias("field"), F.col(c).alias("choice")) for field, c in columns.items()])
+    observed = (drawn.select("profile", "_events", F.inline(fields))
+                .groupBy("profile", "field", "choice").agg(F.sum("_events").alias("observed_count")))
+    listed = (weights.where(F.col("field").isin(DRAWN_FIELDS)).join(profiles.select("profile"), "profile", "left_semi")
+              .groupBy("profile", "field", "choice").agg(F.sum("weight").alias("_weight")))
+    totals = listed.groupBy("profile", "field").agg(F.sum("_weight").alias("_total"))
+    both = (listed.select("profile", "field", "choice", "_weight", F.lit(0).cast("bigint").alias("observed_count"))
+            .unionByName(observed.withColumn("_weight", F.lit(0).cast("bigint")))
+            .groupBy("profile", "field", "choice").agg(F.sum("_weight").alias("_weight"), F.sum("observed_count").alias("observed_count")))
+    p, n = F.col("probability"), F.col("total_events")
+    return (both.join(totals, ["profile", "field"], "left").join(profiles.select("profile", "total_events"), "profile")
+            .withColumn("probability", F.when(F.col("_total") > 0, F.col("_weight") / F.col("_total")).otherwise(F.lit(0.0)))
+            .withColumn("observed_share", F.when(n > 0, F.col("observed_count") / n))
+            .select("profile", "field", "choice", "probability", "observed_count", "observed_share",
+                    (F.abs(F.col("observed_share") - p) <= 4 * F.sqrt(p * (1 - p) / n) + 0.001).alias("within_limit")))

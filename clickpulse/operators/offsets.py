@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.operators.ordered import CHUNK, range_chunks, with_running_sum
+from clickpulse.operators.ordered import CHUNK, materialize, range_chunks, with_running_max, with_running_sum
 
 
 def current_commits(commits: DataFrame) -> DataFrame:
@@ -49,6 +49,48 @@ def resume_points(commits: DataFrame, records: DataFrame) -> DataFrame:
             .drop(CHUNK))
 
 
+def lag_history(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """``group_id, partition, commit_time, committed_offset, unread_records, oldest_unread_ms``
+    per distinct commit on a partition the topic has.
+
+    A record has arrived once a record at or below its offset carries that time, so arrival
+    times never fall along a partition.  What a commit left unread is then the difference of
+    two running counts: records arrived by its time, less records before its offset.
+    """
+    part = ["topic", "partition"]
+    chunked = range_chunks(records.select(*part, "offset", "timestamp"), part, ["offset"])
+    numbered = with_running_sum(chunked, part, ["offset"], None, "number")
+    arrived = materialize(with_running_max(numbered, part, ["offset"], "timestamp", "arrival")
+                          .select(*part, "offset", "number", "arrival"))
+    made = (commits.select("group_id", *part, "commit_time", "committed_offset").distinct()
+            .join(arrived.select(*part).distinct(), part, "left_semi"))
+
+    def counted(rows: DataFrame, marks: DataFrame, place: str, out: str) -> DataFrame:
+        """Running counts of ``rows`` at ``marks``, whose ``_kind`` sorts them around equal rows."""
+        commit = F.struct("group_id", "commit_time", "committed_offset")
+        both = (rows.withColumn("commit", F.lit(None).cast(marks.select(commit).schema[0].dataType))
+                .unionByName(marks.select(*part, place, "_kind", F.lit(0).cast("bigint").alias("_count"),
+                                          commit.alias("commit"))))
+        order = [place, "_kind", "commit"]
+        return (with_running_sum(range_chunks(both, part, order), part, order, F.col("_count"), out)
+                .where("commit is not null").select(*part, "commit", out))
+
+    by_offset = arrived.select(*part, "offset", F.lit(1).alias("_kind"), F.lit(1).cast("bigint").alias("_count"))
+    by_time = (arrived.groupBy(*part, "arrival").agg(F.count(F.lit(1)).alias("_count")).withColumn("_kind", F.lit(1)))
+    before = counted(by_offset, made.withColumn("offset", F.col("committed_offset")).withColumn("_kind", F.lit(0)),
+                     "offset", "_before")
+    by_then = counted(by_time, made.withColumn("arrival", F.col("commit_time")).withColumn("_kind", F.lit(2)),
+                      "arrival", "_arrived")
+    unread = F.greatest(F.col("_arrived") - F.col("_before"), F.lit(0))
+    oldest = arrived.select(*part, F.col("number").alias("_next"), F.col("arrival").alias("_oldest"))
+    waited = F.unix_micros("commit.commit_time") - F.unix_micros("_oldest")
+    return (before.join(by_then, [*part, "commit"]).withColumn("_next", F.col("_before") + 1)
+            .join(oldest, [*part, "_next"], "left")
+            .select("commit.group_id", "partition", "commit.commit_time", "commit.committed_offset",
+                    unread.alias("unread_records"),
+                    F.when(unread > 0, F.floor(waited / 1000)).alias("oldest_unread_ms")))
+
+
 def starting_offsets(points: DataFrame, group_id: str, topic: str) -> str:
     """The Kafka source's ``startingOffsets`` JSON that resumes ``group_id`` at its
     resume points.  One row per topic partition reaches the driver."""

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from clickpulse.functions import messages as M
 from clickpulse.functions.codec import encode_json
 from clickpulse.functions.windows import tumbling_start
-from clickpulse.operators import arrival, counts, decode, offsets, sessions
-from clickpulse.operators.generator import generate_events, producer_records
+from clickpulse.operators import arrival, counts, decode, offsets, reports, sessions
+from clickpulse.operators.generator import generate_events, mix_check, producer_records
 from clickpulse.operators.ordered import materialize
 from clickpulse.sources.topic import read_records, table_path
 from clickpulse.sources.uploads import read_upload_lines
@@ -186,6 +186,28 @@ def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce(F.col("alert_count"), F.lit(0)).cast("bigint").alias("alert_count")))
 
 
+# Reports ----------------------------------------------------------------------------
+
+def traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, clicks and distinct users per hour and page, with subtotals."""
+    return reports.traffic_report(_events(spark, folder))
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Steps from page to page within sessions, with entry and exit pages."""
+    return reports.page_transitions(_events(spark, folder))
+
+
+def burst_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's overlapping burst alerts merged into incidents."""
+    return reports.burst_incidents(_events(spark, folder))
+
+
+def session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per day by duration and by number of events."""
+    return reports.session_length_histogram(_events(spark, folder))
+
+
 # Messages ---------------------------------------------------------------------------
 
 def formatted_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,6 +242,12 @@ def resume_points(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.resume_points(commits, _records(spark, folder))
 
 
+def consumer_lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each consumer group was behind the topic at each of its commits."""
+    commits = spark.read.parquet(table_path(folder, "offset_commits"))
+    return offsets.lag_history(commits, _records(spark, folder))
+
+
 def restart_running_count(spark: SparkSession, folder: str, group_id: str = "counter-app") -> DataFrame:
     """The counter job restarted from its group's committed positions.
 
@@ -249,6 +277,13 @@ def synthetic_events(spark: SparkSession, folder: str, seed: int = 0) -> DataFra
     return generate_events(profiles, weights, seed)
 
 
+def producer_mix_check(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """Each choice's observed share in the synthetic events next to its probability."""
+    profiles = spark.read.parquet(table_path(folder, "producer_profiles"))
+    weights = spark.read.parquet(table_path(folder, "producer_weights"))
+    return mix_check(generate_events(profiles, weights, seed), profiles, weights)
+
+
 def synthetic_burst_alerts(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Burst alerts, default thresholds, over each profile's synthetic events."""
     events = synthetic_events(spark, folder, seed)
