@@ -24,7 +24,7 @@ from clickpulse.operators.ordered import materialize
 MIN_COSINE = 0.98
 #: Vectors that the codebooks are fitted on, and the most codes of a half.
 SAMPLE, MOST_CODES = 10_000, 256
-#: Vectors for each cell of the grid that the codebook size aims at.
+#: Vectors of one label for each cell of the grid that the codebook size aims at.
 PER_CELL = 256
 BLOCK = 1024
 
@@ -65,13 +65,15 @@ def near_vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "label", "embedding")
     usable = rows.where(has_direction("embedding") & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
     nodes = materialize(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    size = nodes.agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("width")).first()
+    sizes = nodes.groupBy("label").agg(F.count("*").cast("double").alias("n"), F.max(F.size("embedding")).alias("width"))
+    # A vector only meets its own label, so what counts is how many share a vector's label on average.
+    size = sizes.agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("n"), F.max("width").alias("width")).first()
     width = size.width or 0
     # Shorter vectors are filled up with zeros, and only equal lengths share a cell.
     filled = F.concat("embedding", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("embedding")))
     padded = nodes.select("node", "copies", "label", F.size("embedding").alias("length"), filled.cast("array<double>").alias("vector"))
     sample = sample_vectors(padded, "node", "vector", SAMPLE)
-    codes = int(np.clip(round((size.n / PER_CELL) ** 0.5), 1, MOST_CODES))
+    codes = int(np.clip(round(((size.n or 0) / PER_CELL) ** 0.5), 1, MOST_CODES))
     half = width // 2
     books = [k_means(part, codes, seed=k) if len(part) else np.zeros((1, part.shape[1])) for k, part in
              enumerate((sample[:, :half], sample[:, half:]))]
