@@ -83,6 +83,14 @@ def variant_schema(parsed: Column) -> Column:
     return F.call_function("schema_of_variant", parsed)
 
 
+def known_fields_schema(parsed: Column) -> Column:
+    """Like ``variant_schema``, as if an object held only the five fields."""
+    whole = variant_schema(parsed)
+    fields = [F.concat(F.lit(f"{name}: "), variant_schema(F.variant_get(parsed, f"$.{name}", "variant")))
+              for name in sorted(WIRE_FIELDS)]
+    return F.when(whole.startswith("OBJECT<"), F.concat(F.lit("OBJECT<"), F.concat_ws(", ", *fields), F.lit(">"))).otherwise(whole)
+
+
 def number_as_written(text: Column, name: str) -> Column:
     """The number of top-level field ``name`` as it stands in a flat object's text.
 

@@ -19,7 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions.codec import decode_columns, event_time, field_texts, parse_payload, payload_text, variant_schema
+from clickpulse.functions.codec import (
+    decode_columns,
+    event_time,
+    field_texts,
+    known_fields_schema,
+    parse_payload,
+    payload_text,
+    variant_schema,
+)
 
 EVENT_FIELDS = ["user_id", "event_id", "event_type", "page_id", "ts_ms", "event_time"]
 TOPIC_EVENT_COLUMNS = ["partition", "offset", *EVENT_FIELDS]
@@ -39,16 +47,17 @@ def _computed_once(df: DataFrame, keep: list[str], columns: dict) -> DataFrame:
     return df.select(*keep, F.inline(F.array(row)))
 
 
-def decode_text(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
+def decode_text(df: DataFrame, text_col: str, keep: list[str], unknown_fields: bool = False) -> DataFrame:
     """Decode payload text column ``text_col``, keeping columns ``keep``.
 
     Output: ``keep``, ``_text``, the event fields, ``reason`` and ``accepted``.
+    ``unknown_fields`` ignores fields of other names, whatever they hold.
     """
     texted = df.select(*keep, F.col(text_col).alias("_text"))
     parsed = _computed_once(texted, [*keep, "_text"], {"_parsed": parse_payload(F.col("_text")),
                                                       "_texts": field_texts(F.col("_text"))})
     typed = _computed_once(parsed, [*keep, "_text", "_parsed", "_texts"],
-                           {"_schema": variant_schema(F.col("_parsed"))})
+                           {"_schema": (known_fields_schema if unknown_fields else variant_schema)(F.col("_parsed"))})
     cols = decode_columns(F.col("_text"), F.col("_parsed"), F.col("_schema"), F.col("_texts"))
     fields = ["user_id", "event_id", "event_type", "page_id", "ts_ms", "reason"]
     decoded = _computed_once(typed, [*keep, "_text"], {c: cols[c] for c in fields})
@@ -76,6 +85,15 @@ def rejected_records(records: DataFrame, keep: list[str] | None = None) -> DataF
             .select(*keep, F.call_function("make_valid_utf8", F.col("_text")).alias("value"), "reason"))
 
 
+def redriven_records(rejects: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Rejected records (``keep``, ``value`` as text) decoded again with unknown fields ignored.
+
+    ``accepted`` marks those that newer clients' extra fields alone had kept out; the
+    others keep a ``reason``.
+    """
+    return decode_text(rejects, "value", list(keep or ["partition", "offset"]), unknown_fields=True)
+
+
 def _fail_unless_accepted(decoded: DataFrame, where: list[str]) -> DataFrame:
     """Keep accepted rows; a rejected row raises an error naming it.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions import messages as M
 from clickpulse.functions.codec import encode_json
 from clickpulse.functions.windows import tumbling_start
-from clickpulse.operators import arrival, counts, decode, offsets, reports, sessions
+from clickpulse.operators import arrival, cleaning, counts, decode, offsets, reports, sessions
 from clickpulse.operators.generator import generate_events, mix_check, producer_records
 from clickpulse.operators.ordered import materialize
 from clickpulse.sources.topic import read_records, table_path
@@ -89,6 +89,11 @@ def kafka_records_out(spark: SparkSession, folder: str, topic: str = DEFAULT_OUT
                      F.encode(value, "UTF-8").alias("value"))
 
 
+def unified_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic and uploaded events in one table, without resends and files uploaded again."""
+    return cleaning.unified_events(_records(spark, folder), read_upload_lines(spark, folder))
+
+
 # Counts and windows -----------------------------------------------------------------
 
 def user_event_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.functions import messages as M
+from clickpulse.functions.codec import encode_json
+from clickpulse.operators.cleaning import without_resends
 from clickpulse.operators.decode import EVENT_FIELDS, TOPIC_EVENT_COLUMNS, UPLOAD_EVENT_COLUMNS, _fail_unless_accepted
 from clickpulse.operators.decode import decode_records, decode_upload_lines
 from clickpulse.operators.generator import draw_events, producer_records
@@ -161,14 +163,14 @@ def land_once(batch: DataFrame, table_dir: str, keys: list[str]) -> None:
     fresh.write.mode("append").partitionBy(LANDING).parquet(table_dir)
 
 
-def _landing_writer(events_dir: str, quarantine_dir: str, keys: list[str], split):
+def _landing_writer(events_dir: str, quarantine_dir: str, keys: list[str], split, reject_keys: list[str] | None = None):
     """A ``foreachBatch`` writer landing events and quarantine rows once each."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             events, rejects = split(batch)
             land_once(events, events_dir, keys)
-            land_once(rejects, quarantine_dir, keys)
+            land_once(rejects, quarantine_dir, reject_keys or keys)
         finally:
             batch.unpersist()
     return write
@@ -189,6 +191,42 @@ def ingest_topic(records: DataFrame, events_dir: str, quarantine_dir: str, check
             .trigger(**(trigger or EVERY_5_SECONDS)).start())
 
 
+CLEAN_SCHEMA = "src_partition int, src_offset bigint, topic string, key binary, value binary"
+
+
+def clean_topic_job(records: DataFrame, clean_dir: str, quarantine_dir: str, checkpoint: str,
+                    topic: str = "member-activity-clean", trigger: dict | None = None) -> StreamingQuery:
+    """Land a clean copy of the topic: keyed by user, without resends, rejected records in a quarantine.
+
+    A resend has the send time of its original, so the clean table is laid out by the hour
+    of sending and a batch is only compared with the hours it touches, however late a
+    resend comes.  ``publish_clean_topic`` sends the table's records on.
+    """
+    decoded = _decoded_topic(records)
+
+    def split(batch: DataFrame):
+        sent = without_resends(batch)
+        value = encode_json(*[F.col(c) for c in ("user_id", "event_id", "event_type", "page_id", "ts_ms")])
+        hour = F.floor(F.unix_seconds("timestamp") / 3600)
+        clean = sent.select(
+            F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), F.lit(topic).alias("topic"),
+            F.encode("user_id", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"),
+            F.col("timestamp").alias("sent_at"), F.sha2("_text", 256).alias("source_digest"),
+            F.concat(F.lit("hour-"), hour.cast("string")).alias(LANDING))
+        rejects = batch.withColumn(LANDING, topic_landing(F.col("partition"), F.col("offset")))
+        return clean, _rejects(rejects, extra=[LANDING])
+    writer = _landing_writer(clean_dir, quarantine_dir, ["src_partition", "sent_at", "source_digest"], split,
+                             ["partition", "offset"])
+    return (decoded.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or EVERY_5_SECONDS)).start())
+
+
+def publish_clean_topic(spark, clean_dir: str, servers: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Send what ``clean_topic_job`` lands to Kafka, from the clean table's new files on."""
+    landed = spark.readStream.schema(CLEAN_SCHEMA).parquet(clean_dir)
+    return start_kafka(landed.select("topic", "key", "value"), servers, checkpoint, trigger=trigger)
+
+
 def ingest_uploads(lines: DataFrame, events_dir: str, quarantine_dir: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Ingest uploaded JSON-lines files (a file stream, oldest first) into events
