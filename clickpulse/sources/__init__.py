@@ -8,7 +8,7 @@ from clickpulse.sources.topic import (
     read_topic_stream,
     records_stream_from_files,
 )
-from clickpulse.sources.uploads import read_upload_lines, upload_lines_stream_from_files
+from clickpulse.sources.uploads import read_upload_lines, upload_files_stream, upload_lines_stream_from_files
 
 __all__ = [
     "KAFKA_RECORD_SCHEMA",
@@ -17,5 +17,6 @@ __all__ = [
     "read_topic_stream",
     "records_stream_from_files",
     "read_upload_lines",
+    "upload_files_stream",
     "upload_lines_stream_from_files",
 ]

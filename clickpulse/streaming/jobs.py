@@ -17,7 +17,7 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from clickpulse.functions import messages as M
 from clickpulse.functions.codec import encode_json
@@ -122,11 +122,29 @@ def session_watch_job(records: DataFrame, out: str, checkpoint: str, trigger: di
                               trigger)}
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped behind the watermark, over the
-    progress reports Spark keeps for it."""
-    return sum(op.get("numRowsDroppedByWatermark", 0)
-               for progress in query.recentProgress for op in progress.get("stateOperators", []))
+class LateRowCounter(StreamingQueryListener):
+    """Rows that stateful operators dropped behind the watermark, by query id.
+
+    Register it with ``spark.streams.addListener`` before a query starts: a query itself
+    only keeps its last progress reports, so a sum over those would fall short.
+    """
+
+    def __init__(self) -> None:
+        self.dropped: dict[str, int] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self.dropped.setdefault(str(event.id), 0)
+
+    def onQueryProgress(self, event) -> None:
+        query = str(event.progress.id)
+        late = sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+        self.dropped[query] = self.dropped.get(query, 0) + late
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
 
 
 # Offsets per landing folder within a topic partition.

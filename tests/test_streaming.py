@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.decode import EVENT_FIELDS, decode_records
 from clickpulse.sources.topic import records_stream_from_files
+from clickpulse.sources.uploads import upload_files_stream
 from clickpulse.streaming import analytics as A
 from clickpulse.streaming import jobs as J
 
@@ -120,14 +122,43 @@ def test_running_count_continues_from_saved_counts(spark):
     assert sorted((r.user_id, r.event_count) for r in rows) == [("101", 6), ("101", 7), ("102", 1)]
 
 
-def test_rows_dropped_metric_is_a_count(spark):
-    root = tempfile.mkdtemp(prefix="clickpulse-stream-test-")
-    df = spark.createDataFrame([(1,)], "x int")
-    df.write.parquet(os.path.join(root, "in"))
-    stream = spark.readStream.schema("x int").parquet(os.path.join(root, "in"))
-    q = J.start(stream.select(F.col("x")), os.path.join(root, "out"), os.path.join(root, "ck"), {"availableNow": True})
-    q.awaitTermination()
-    assert J.rows_dropped_as_late(q) == 0
+def test_late_rows_are_counted_over_all_batches(spark):
+    counter = J.LateRowCounter()
+    spark.streams.addListener(counter)
+    try:
+        replay = Replay(spark, A.stream_tumbling_count)
+        replay.add([("999", 600000, "view")])
+        for second in (1, 2, 3):
+            replay.add([("101", second * 1000, "click")])
+        deadline = time.monotonic() + 30
+        while sum(counter.dropped.values()) < 3 and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        spark.streams.removeListener(counter)
+    assert sum(counter.dropped.values()) == 3
+
+
+def test_uploaded_files_are_read_once_across_restarts(spark, scratch):
+    def upload(name, *lines):
+        path = os.path.join(scratch, "in", "dt=2026-03-02", "hr=05", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("".join(line + "\n" for line in lines))
+
+    def ingest():
+        J.ingest_uploads(upload_files_stream(spark, os.path.join(scratch, "in")), os.path.join(scratch, "events"),
+                         os.path.join(scratch, "bad"), os.path.join(scratch, "checkpoint"), {"availableNow": True}).awaitTermination()
+
+    good = '{"userId":"u"}'
+    upload("a.jsonl", good, "", good)
+    upload("notes.txt", good)
+    ingest()
+    upload("b.jsonl", good, "", good)  # the same lines again under a new name
+    ingest()
+    ingest()
+    landed = [sorted((os.path.basename(r.file_name), r.line_no) for r in spark.read.parquet(os.path.join(scratch, t)).collect())
+              for t in ("events", "bad")]
+    assert landed == [[("a.jsonl", 1), ("a.jsonl", 3), ("b.jsonl", 1), ("b.jsonl", 3)], [("a.jsonl", 2), ("b.jsonl", 2)]]
 
 
 def test_partly_late_click_counts_in_open_windows_only(spark):
