@@ -288,8 +288,10 @@ def upsert_user_totals(records: DataFrame, table_dir: str, checkpoint: str, trig
     after it are merged into base version ``b``.  ``read_user_totals`` reads the
     latest base plus the later deltas.  Every file a batch writes is a function of
     the batch and of earlier versions, so a replayed batch rewrites the same
-    content and nothing is counted twice.
+    content and nothing is counted twice.  Batch numbers belong to a checkpoint, so a
+    table only takes the batches of the checkpoint it was started with.
     """
+    _claim_table(records.sparkSession, table_dir, checkpoint)
     events = _events(_decoded_topic(records))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -298,6 +300,16 @@ def upsert_user_totals(records: DataFrame, table_dir: str, checkpoint: str, trig
             .trigger(**(trigger or EVERY_5_SECONDS)).start())
 
 
+def _claim_table(spark, table_dir: str, checkpoint: str) -> None:
+    """Note the checkpoint that writes a table; fail when the table has another one."""
+    note = os.path.join(table_dir, "checkpoint")
+    if not fs.exists(spark, os.path.join(note, "_SUCCESS")):
+        spark.createDataFrame([(checkpoint,)], "path string").coalesce(1).write.mode("append").parquet(note)
+    owner = spark.read.parquet(note).first()["path"]
+    if owner != checkpoint:
+        raise ValueError(f"{table_dir} is kept by the query with checkpoint {owner}")
+
+
 def merge_into_totals(events: DataFrame, batch_id: int, table_dir: str, compact_every: int = 8) -> None:
     """Merge one micro-batch of events into the totals table as delta ``batch_id``,
     compacting when ``batch_id + 1`` is a multiple of ``compact_every``."""

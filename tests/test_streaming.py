@@ -9,6 +9,7 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.operators.decode import EVENT_FIELDS, decode_records
@@ -183,6 +184,15 @@ def test_totals_merge_is_idempotent_under_replay(spark):
     assert got == {"a": (3, 5), "b": (2, 9), "c": (1, 3)}
 
 
+def test_totals_refuse_a_second_checkpoint(spark, scratch):
+    os.makedirs(os.path.join(scratch, "in"))
+    records = records_stream_from_files(spark, os.path.join(scratch, "in"))
+    for _ in range(2):
+        J.upsert_user_totals(records, os.path.join(scratch, "totals"), os.path.join(scratch, "one"), {"availableNow": True}).awaitTermination()
+    with pytest.raises(ValueError, match="is kept by"):
+        J.upsert_user_totals(records, os.path.join(scratch, "totals"), os.path.join(scratch, "two"), {"availableNow": True})
+
+
 def test_land_once_adds_nothing_twice(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="clickpulse-land-test-"), "events")
     rows = spark.createDataFrame([(0, i, f"u{i}") for i in range(5)], "partition int, offset bigint, user_id string")
