@@ -60,15 +60,17 @@ def read_topic(spark: SparkSession, servers: str, topic: str, options: dict[str,
 
 
 def read_topic_stream(spark: SparkSession, servers: str, topic: str, options: dict[str, str] | None = None,
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      max_offsets_per_trigger: int | None = 1_000_000) -> DataFrame:
     """Streaming read of a Kafka topic from the earliest offsets.
 
     Offsets are tracked in the query's checkpoint, not in a consumer group, so a
-    restarted query resumes exactly where its last committed batch ended.
+    restarted query resumes exactly where its last committed batch ended.  A batch reads
+    at most ``max_offsets_per_trigger`` records, so that the first one does not take the
+    whole retained log at once; the rest follows in later batches.
     """
     opts = _kafka_options(servers, topic, options)
     if max_offsets_per_trigger:
-        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+        opts.setdefault("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return spark.readStream.format("kafka").options(**opts).load().select(*RECORD_COLUMNS)
 
 
