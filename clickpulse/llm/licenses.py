@@ -1,10 +1,11 @@
 """Licences of files, from their headers or from the directories above them.
 
-Lines are compared with licence statements by the cosine of their TF-IDF vectors.  Only
-lines with one of the statements' rare words are split into words: without such a word
-the cosine cannot reach the threshold.  A file of nothing but licence statements covers
-its directory, and a file without a statement of its own inherits from the nearest
-covered directory above it.  Everything is DataFrame operations.
+Stretches of a file's words, across line breaks, are compared with licence statements by
+the cosine of their TF-IDF vectors.  A stretch is as long as the statement and has one of
+the statement's telling words in its place: without such a word the cosine cannot reach
+the threshold.  A file of nothing but licence statements covers its directory, and a file
+without a statement of its own inherits from the nearest covered directory above it.
+Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ import math
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.operators.ordered import materialize
+
 #: Licence statements as they stand in file headers and licence files, by SPDX identifier.
 STATEMENTS = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
@@ -40,11 +43,8 @@ def _split(text: str) -> list[str]:
     return [w for w in re.split(_WORDS, text.lower()) if w]
 
 
-def _document_counts(files: DataFrame, words: list[str]) -> tuple[dict[str, int], int]:
-    """In how many files each of the statements' words stands, and how many files there are."""
-    own = F.array_intersect(F.split(F.lower("text"), _WORDS), F.array(*map(F.lit, words)))
-    counted = files.select(F.explode(own).alias("word")).groupBy("word").count().collect()  # a row for each word at most
-    return {r["word"]: r["count"] for r in counted}, files.count()
+def _words(text: str) -> Column:
+    return F.array_remove(F.split(F.lower(text), _WORDS), "")
 
 
 def _weights(statements: dict[str, list[str]], rarity: dict[str, float]) -> list[tuple[int, str, str, float]]:
@@ -57,17 +57,38 @@ def _weights(statements: dict[str, list[str]], rarity: dict[str, float]) -> list
     return out
 
 
-def _needed_words(weights: list[tuple[int, str, str, float]], min_cosine: float) -> list[str]:
-    """Words of which a line must have one to reach the threshold with any statement."""
+def _needed_words(weights: list[tuple[int, str, str, float]], min_cosine: float) -> set[tuple[int, str]]:
+    """Words of which a stretch must have one to reach the threshold, for each statement."""
     needed = set()
     for k in {row[0] for row in weights}:
         rest = 1.0
         for _, _, word, weight in sorted((r for r in weights if r[0] == k), key=lambda r: (-r[3], r[2])):
             if rest < min_cosine ** 2 - 1e-9:
                 break
-            needed.add(word)
+            needed.add((k, word))
             rest -= weight ** 2
-    return sorted(needed)
+    return needed
+
+
+def _stretches(files: DataFrame, statements: dict[str, list[str]], needed: set[tuple[int, str]]) -> DataFrame:
+    """``path, version, n_words, statement, license, start, words``: what may be similar enough to a statement."""
+    split = [(k, name, _split(t)) for k, (name, t) in enumerate((n, t) for n, texts in statements.items() for t in texts)]
+    reach = max(len(words) for _, _, words in split)
+    places = [(w, at, k, name, len(words)) for k, name, words in split for at, w in enumerate(words) if (k, w) in needed]
+    telling = files.sparkSession.createDataFrame(places, "telling string, place int, statement int, license string, length int")
+    asked = sorted({w for _, w in needed})
+    first = lambda at: F.greatest(F.lit(1), at - (reach - 1))
+    around = F.transform("places", lambda at: F.struct(
+        at.alias("at"), F.element_at("words", at).alias("telling"), F.slice("words", first(at), 2 * reach).alias("near")))
+    # Rows that repeat a path may differ in text; their words must not mix.
+    return (files.select("path", F.xxhash64("text").alias("version"), _words("text").alias("words"))
+            .withColumn("places", F.filter(F.transform("words", lambda w, n: F.when(w.isin(asked), n + 1)), lambda at: at.isNotNull()))
+            .where(F.size("places") > 0)
+            .select("path", "version", F.size("words").alias("n_words"), F.inline(around))
+            .join(F.broadcast(telling), "telling")
+            .withColumn("start", F.greatest(F.lit(1), F.col("at") - F.col("place")))
+            .select("path", "version", "n_words", "statement", "license", "start",
+                    F.slice("near", F.col("start") - first(F.col("at")) + 1, F.col("length")).alias("words")))
 
 
 def file_licenses(files: DataFrame, statements: dict[str, list[str]] = STATEMENTS, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -80,31 +101,29 @@ def file_licenses(files: DataFrame, statements: dict[str, list[str]] = STATEMENT
     """
     spark = files.sparkSession
     files = files.select("path", "text").where("path is not null")
-    words = sorted({w for texts in statements.values() for t in texts for w in _split(t)})
-    holding, n_files = _document_counts(files, words)
-    rarity = {w: math.log((1 + n_files) / (1 + holding.get(w, 0))) + 1 for w in words}
+    n_files = files.count()
+    holding = files.select(F.explode(F.array_distinct(_words("text"))).alias("word")).groupBy("word").count()
+    rarities = materialize(holding.select("word", (F.log((1 + n_files) / (1 + F.col("count"))) + 1).alias("rarity")))
+    words = {w for texts in statements.values() for t in texts for w in _split(t)}
+    rarity = dict.fromkeys(words, math.log(1 + n_files) + 1) | {
+        r["word"]: r["rarity"] for r in rarities.where(F.col("word").isin(sorted(words))).collect()}  # a row for each word at most
     weights = _weights(statements, rarity)
-    needed = "|".join(_needed_words(weights, min_cosine))
-
-    lines = F.split("text", r"[\r\n]+")
-    marked = F.filter(lines, lambda line: F.lower(line).rlike(rf"(?<![a-z0-9])({needed})(?![a-z0-9])"))
-    own_words = lambda line: F.filter(F.split(F.lower(line), _WORDS), lambda w: w != "")
-    found = (files.select("path", F.size(F.filter(lines, lambda line: F.trim(line) != "")).alias("n_lines"), F.posexplode(marked).alias("line", "value"))
-             .select("path", "n_lines", "line", F.explode(own_words(F.col("value"))).alias("word"))
-             .groupBy("path", "n_lines", "line", "word").agg(F.count("*").alias("n")))
-    # A word that no statement has weighs as much as a word in a single file.
-    known = spark.createDataFrame([(w, float(x)) for w, x in rarity.items()], "word string, rarity double")
-    table = spark.createDataFrame(weights, "statement int, license string, word string, weight double")
-    weighed = found.join(F.broadcast(known), "word", "left").withColumn(
-        "value", F.col("n") * F.coalesce("rarity", F.lit(math.log((1 + n_files) / 2) + 1)))
-    lengths = weighed.groupBy("path", "n_lines", "line").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    dots = weighed.join(F.broadcast(table), "word").groupBy("path", "line", "statement", "license").agg(
-        F.sum(F.col("value") * F.col("weight")).alias("dot"))
-    matched = (dots.join(lengths, ["path", "line"]).withColumn("score", F.least(F.lit(1.0), F.col("dot") / F.col("length")))
-               .where(F.col("score") >= min_cosine))
+
+    stretch = ["path", "version", "n_words", "statement", "license", "start"]
+    table = spark.createDataFrame([(k, w, x) for k, _, w, x in weights], "statement int, word string, weight double")
+    # A stretch found by several telling words is counted as often, which leaves its cosine as it is.
+    counted = (_stretches(files, statements, _needed_words(weights, min_cosine))
+               .select(*stretch, F.size("words").alias("length"), F.explode("words").alias("word"))
+               .groupBy(*stretch, "length", "word").agg(F.count("*").alias("n")))
+    value = F.col("n") * F.col("rarity")
+    matched = (counted.join(rarities, "word").join(F.broadcast(table), ["statement", "word"], "left")
+               .groupBy(*stretch, "length").agg((F.sum(value * F.coalesce("weight", F.lit(0.0))) / F.sqrt(F.sum(value ** 2))).alias("score"))
+               .withColumn("score", F.least(F.lit(1.0), F.round("score", 9))).where(F.col("score") >= min_cosine))
     best = F.min_by("license", F.struct(-F.col("score"), F.col("license")))
-    own = matched.groupBy("path").agg(best.alias("license"), F.max("score").alias("score"),
-                                      (F.count_distinct("line") >= F.first("n_lines")).alias("whole"))
+    stated = F.size(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("length") - 1)))))
+    own = (matched.groupBy("path", "version", "n_words").agg(best.alias("license"), F.max("score").alias("score"), stated.alias("stated"))
+           .groupBy("path").agg(best.alias("license"), F.max("score").alias("score"), F.bool_or(F.col("stated") >= F.col("n_words")).alias("whole")))
+    own = materialize(own)
 
     folder = lambda path: F.regexp_replace(path, "/?[^/]*$", "")
     covered = own.where("whole").groupBy(folder(F.col("path")).alias("folder")).agg(

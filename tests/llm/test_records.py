@@ -91,6 +91,17 @@ def test_licences_of_headers_files_and_directories(spark):
     assert file_licenses(df.limit(0)).count() == 0
 
 
+def test_licence_statements_are_found_among_other_words_in_any_number_of_files(spark):
+    stating = [("mit", "MIT", "This project is released under the MIT License."),
+               ("apache", "Apache-2.0", "Licensed under the Apache License, Version 2.0. See LICENSE for details."),
+               ("wrapped", "MPL-2.0", "x\n# This Source Code Form is subject to the terms\n# of the Mozilla Public License, v. 2.0.\ncode")]
+    for n in (20, 20_000):
+        others = spark.range(n).select(F.concat(F.lit("other/"), "id").alias("path"), F.lit("this project is for details see below").alias("text"))
+        df = spark.createDataFrame([(f"{p}/file", t) for p, _, t in stating], "path string, text string").union(others)
+        found = {r.path: r.license for r in file_licenses(df).where("license is not null").collect()}
+        assert found == {f"{p}/file": name for p, name, _ in stating}
+
+
 def test_shortages_go_to_siblings_first(spark):
     sized = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 1000), ("b", None, 1000)], "top string, leaf string, tokens bigint")
     found = {(r.top, r.leaf): r.budget for r in leaf_budgets(sized, ["top", "leaf"], {("b", "z"): 3.0}, 800, max_epochs=2).collect()}
