@@ -3,7 +3,8 @@
 Stretches of a file's words, across line breaks, are compared with licence statements by
 the cosine of their TF-IDF vectors.  A stretch is as long as the statement and has one of
 the statement's telling words in its place: without such a word the cosine cannot reach
-the threshold.  A file of nothing but licence statements covers its directory, and a file
+the threshold.  A file with a statement covers its directory if it is named like a licence
+file, is as a whole similar to the text of a licence, or has nothing but statements.  A file
 without a statement of its own inherits from the nearest covered directory above it.
 Everything is DataFrame operations.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +39,20 @@ STATEMENTS = {
 }
 MIN_COSINE = 0.8
 _WORDS = "[^a-z0-9]+"
+#: Names of files that hold the licence of their directory.
+_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]es?|copying)([-_][^/.]*)?(\.(txt|md|rst|html?|lib|lesser|mit|bsd|apache|[al]?gpl[^/]*))?$"
 
 
 def _split(text: str) -> list[str]:
     return [w for w in re.split(_WORDS, text.lower()) if w]
 
 
+def license_texts() -> dict[str, list[str]]:
+    """Whole texts of licences; those of the same family are similar enough to each other."""
+    return {f.name.removesuffix(".txt"): [f.read_text(encoding="utf-8")]
+            for f in sorted((resources.files("clickpulse.llm") / "license_texts").iterdir(), key=lambda f: f.name)}
+
+
 def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(text), _WORDS), "")
 
@@ -91,6 +101,26 @@ def _stretches(files: DataFrame, statements: dict[str, list[str]], needed: set[t
                     F.slice("near", F.col("start") - first(F.col("at")) + 1, F.col("length")).alias("words")))
 
 
+def _whole_texts(files: DataFrame, rarities: DataFrame, weights: list[tuple[int, str, str, float]], min_cosine: float) -> DataFrame:
+    """``path`` of the files that are as a whole similar to one of the texts with these weights."""
+    numbers = sorted({k for k, *_ in weights})
+    by_word: dict[str, list[float]] = {}
+    for k, _, word, weight in weights:
+        by_word.setdefault(word, [0.0] * len(numbers))[k] = weight
+    table = F.broadcast(files.sparkSession.createDataFrame(list(by_word.items()), "word string, weights array<double>"))
+    weight = lambda k: F.coalesce(F.col("weights")[k], F.lit(0.0))
+    file = ["path", "version"]
+    words = files.select("path", F.xxhash64("text").alias("version"), _words("text").alias("words"))
+    # No cosine is above the length of the text's vector over the words that the file has.
+    possible = (words.select(*file, F.explode(F.array_distinct("words")).alias("word")).join(table, "word").groupBy(*file)
+                .agg(F.greatest(*(F.sum(weight(k) ** 2) for k in numbers)).alias("most")).where(F.col("most") >= min_cosine ** 2 - 1e-9))
+    counted = words.join(possible, file, "left_semi").select(*file, F.explode("words").alias("word")).groupBy(*file, "word").agg(F.count("*").alias("n"))
+    value = F.col("n") * F.col("rarity")
+    return (counted.join(rarities, "word").join(table, "word", "left").groupBy(*file)
+            .agg((F.greatest(*(F.sum(value * weight(k)) for k in numbers)) / F.sqrt(F.sum(value ** 2))).alias("score"))
+            .where(F.col("score") >= min_cosine).select("path").distinct())
+
+
 def file_licenses(files: DataFrame, statements: dict[str, list[str]] = STATEMENTS, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``path, license, score, found_in`` for each distinct path of ``files`` (``path``, ``text``).
 
@@ -104,7 +134,8 @@ def file_licenses(files: DataFrame, statements: dict[str, list[str]] = STATEMENT
     n_files = files.count()
     holding = files.select(F.explode(F.array_distinct(_words("text"))).alias("word")).groupBy("word").count()
     rarities = materialize(holding.select("word", (F.log((1 + n_files) / (1 + F.col("count"))) + 1).alias("rarity")))
-    words = {w for texts in statements.values() for t in texts for w in _split(t)}
+    whole_texts = license_texts()
+    words = {w for known in (statements, whole_texts) for texts in known.values() for t in texts for w in _split(t)}
     rarity = dict.fromkeys(words, math.log(1 + n_files) + 1) | {
         r["word"]: r["rarity"] for r in rarities.where(F.col("word").isin(sorted(words))).collect()}  # a row for each word at most
     weights = _weights(statements, rarity)
@@ -122,13 +153,15 @@ def file_licenses(files: DataFrame, statements: dict[str, list[str]] = STATEMENT
     best = F.min_by("license", F.struct(-F.col("score"), F.col("license")))
     stated = F.size(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("length") - 1)))))
     own = (matched.groupBy("path", "version", "n_words").agg(best.alias("license"), F.max("score").alias("score"), stated.alias("stated"))
-           .groupBy("path").agg(best.alias("license"), F.max("score").alias("score"), F.bool_or(F.col("stated") >= F.col("n_words")).alias("whole")))
+           .groupBy("path").agg(best.alias("license"), F.max("score").alias("score"), F.bool_or(F.col("stated") >= F.col("n_words")).alias("only")))
     own = materialize(own)
+    texts = _whole_texts(files.join(own, "path", "left_semi"), rarities, _weights(whole_texts, rarity), min_cosine)
+    covering = own.join(texts.withColumn("whole", F.lit(True)), "path", "left").where(F.col("only") | F.col("whole").isNotNull() | F.col("path").rlike(_LICENSE_FILE))
 
     folder = lambda path: F.regexp_replace(path, "/?[^/]*$", "")
-    covered = own.where("whole").groupBy(folder(F.col("path")).alias("folder")).agg(
+    covered = covering.groupBy(folder(F.col("path")).alias("folder")).agg(
         F.min_by(F.struct("license", "score", F.col("path").alias("found_in")), F.struct(-F.col("score"), F.col("license"), F.col("path"))).alias("by"))
-    paths = files.select("path").distinct().join(own.drop("whole"), "path", "left")
+    paths = files.select("path").distinct().join(own.drop("only"), "path", "left")
     parts = F.split(folder(F.col("path")), "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, 1, n), "/").alias("folder")))
     inherited = (paths.where("license is null").select("path", F.explode(above).alias("a")).select("path", "a.*")

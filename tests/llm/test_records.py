@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.llm import queries
-from clickpulse.llm.licenses import file_licenses
+from clickpulse.llm.licenses import file_licenses, license_texts
 from clickpulse.llm.mixing import leaf_budgets, mix
 from clickpulse.llm.sharding import read_map, rebalance, shard_records
 from clickpulse.llm.web_archives import parse_record, read_archives, read_members, warc_record, write_archives
@@ -102,6 +102,15 @@ def test_licence_statements_are_found_among_other_words_in_any_number_of_files(s
         assert found == {f"{p}/file": name for p, name, _ in stating}
 
 
+def test_licence_files_with_more_than_statements_cover_their_directory(spark):
+    mit = license_texts()["MIT"][0].replace("<year> <copyright holders>", "2020 A. Person")
+    files = [("whole/terms.txt", mit), ("named/COPYING.md", "Copyright A. Person\nReleased under the MIT License.\nAsk for other terms."),
+             ("plain/notes.txt", "Released under the MIT License. " + "Some more words about the code. " * 9)]
+    df = spark.createDataFrame(files + [(f"{p.split('/')[0]}/src/code.py", "code") for p, _ in files], "path string, text string")
+    found = {r.path: r.found_in for r in file_licenses(df).where("path like '%code.py'").collect()}
+    assert found == {"whole/src/code.py": "whole/terms.txt", "named/src/code.py": "named/COPYING.md", "plain/src/code.py": None}
+
+
 def test_shortages_go_to_siblings_first(spark):
     sized = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 1000), ("b", None, 1000)], "top string, leaf string, tokens bigint")
     found = {(r.top, r.leaf): r.budget for r in leaf_budgets(sized, ["top", "leaf"], {("b", "z"): 3.0}, 800, max_epochs=2).collect()}
