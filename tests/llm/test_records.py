@@ -111,6 +111,24 @@ def test_licence_files_with_more_than_statements_cover_their_directory(spark):
     assert found == {"whole/src/code.py": "whole/terms.txt", "named/src/code.py": "named/COPYING.md", "plain/src/code.py": None}
 
 
+def test_licences_are_told_apart_by_version_and_variant(spark):
+    gnu = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License as published by\n"
+           "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\ncode")
+    files = {"GPL-2.0": gnu.format("General", 2), "GPL-3.0": gnu.format("General", 3), "LGPL-2.1": gnu.format("Lesser General", 2.1),
+             "AGPL-3.0": gnu.format("Affero General", 3), "MIT": "// SPDX-License-Identifier: MIT\ncode", "ISC": "# SPDX-License-Identifier: ISC",
+             "CC-BY-SA-4.0": "The pictures are licensed under CC BY-SA 4.0, the rest is not.", None: "# SPDX-License-Identifier: Zlib",
+             "BSD-2-Clause": "/* SPDX-License-Identifier: BSD-2-Clause */"}
+    rows = [(f"{name}/header", name, text) for name, text in files.items()]
+    rows += [(f"{name}/text", name, text) for name, (text,) in license_texts().items()]
+    rows += [("old", None, "either version 2 of the License, or any later version"), ("apache", None, "Licensed under the Apache License, Version 1.1.")]
+    others = spark.range(3000).select(F.concat(F.lit("other/"), "id").alias("path"), F.lit("words of the text by a person").alias("text"))
+    df = spark.createDataFrame([(p, t) for p, _, t in rows], "path string, text string").union(others)
+    found = {r.path: r.license for r in file_licenses(df).where("path not like 'other/%'").collect()}
+    own = {p: name for p, name, _ in rows}
+    own["None/header"] = None
+    assert found == own
+
+
 def test_shortages_go_to_siblings_first(spark):
     sized = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 1000), ("b", None, 1000)], "top string, leaf string, tokens bigint")
     found = {(r.top, r.leaf): r.budget for r in leaf_budgets(sized, ["top", "leaf"], {("b", "z"): 3.0}, 800, max_epochs=2).collect()}
