@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from clickpulse.operators.ordered import materialize
 
 BLOCK = 128
+#: A key with more than this part of all rows is joined by broadcast; there are fewer such keys than its inverse.
+HOT_SHARE = 1 / 1000
 
 
 @contextmanager
@@ -95,14 +97,26 @@ def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(left), np.concatenate(right)
 
 
+def join_spread(rows: DataFrame, values: DataFrame, key: str, total: int, count: str) -> DataFrame:
+    """Inner join with ``values``, which has one row for each ``key`` and the ``count`` of its rows.
+
+    ``total`` is the number of ``rows``.  The few keys that hold many of them are joined
+    where the rows lie, so none of these keys is gathered in one task.
+    """
+    hot = F.col(count) > total * HOT_SHARE
+    few = F.broadcast(values.where(hot).drop(count))
+    others = rows.join(F.broadcast(values.where(hot).select(key)), key, "left_anti")
+    return rows.join(few, key).unionByName(others.join(values.where(~hot).drop(count), key))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``links`` (``a, b`` bigint): the smallest node reachable.
+    """``node, component`` for every node of ``links`` (``a, b`` of one ordered type): the smallest node reachable.
 
     Alternates two steps until nothing changes: each node's larger neighbours are
     tied to its smallest neighbour, then each node's smaller neighbours are.  The
     number of links never grows and the depth shrinks geometrically.  A node's
-    neighbours are reduced with partial aggregation and joined back, so a node with
-    very many links is not gathered in one task.
+    neighbours are reduced with partial aggregation and joined back with ``join_spread``,
+    so a node with very many links is not gathered in one task.
     """
     def signature(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
@@ -112,10 +126,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = signature(edges)
     while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        smallest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("*").alias("n"))
+        large = (join_spread(both, smallest, "a", 2 * before[0], "n").where("b > a")
+                 .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        smallest = large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        small = (join_spread(large, smallest, "a", before[0], "n").where("b <> m")
+                 .select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(smallest.select("a", F.col("m").alias("b"))).distinct())
         edges = materialize(small)
         after = signature(edges)

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.llm.bit_planes import cluster_vectors
 from clickpulse.llm.byte_pairs import BytePairs
 from clickpulse.llm.languages import fit_languages
 from clickpulse.llm.licenses import file_licenses
@@ -20,6 +21,7 @@ from clickpulse.llm.near_texts import near_text_groups
 from clickpulse.llm.near_vectors import near_vector_groups
 from clickpulse.llm.quality import QualityModel, fit_quality
 from clickpulse.llm.sharding import shard_records
+from clickpulse.llm.url_filters import judge_pages
 from clickpulse.llm.vector_search import nearest_vectors
 from clickpulse.llm.web_archives import read_archives, write_archives
 from clickpulse.session import checkpoint_dir
@@ -120,3 +122,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     write_archives(pages.select(F.col("page_id").alias("key"), F.col("url").alias("uri"), F.col("html").alias("payload")), archives)
     return read_archives(spark, archives, payloads=False).select(
         F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "uri")
+
+
+#: Hosts (with their subdomains) and beginnings of paths whose pages are taken or left out.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page may be used, by the rules for its address or those of its aliases."""
+    return judge_pages(spark.read.parquet(table_path(folder, "pages")), URL_RULES).drop("url")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among eight, with exact integer distances."""
+    return cluster_vectors(spark.read.parquet(table_path(folder, "embeddings")))
