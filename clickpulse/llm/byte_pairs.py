@@ -3,10 +3,11 @@
 The encoding of a piece of text is the only sequence of tokens in which every
 token, and every two neighbours, are what merging by rank makes of their bytes.
 So the last token of each prefix's encoding follows from those of shorter prefixes,
-and a machine can read the piece once.  Its state lists the places where a token
-that is not complete yet may have begun, each with the token before it.  What all
-these places agree on is emitted after a bounded number of bytes.  States and
-transitions are made when first needed and kept.
+and a machine can read the piece once.  Its state is the set of places where a token
+that is not complete yet may have begun; each byte yields the tokens that may end there,
+of which the one that may follow the token before it is taken.  What all places in the
+state agree on is emitted after a bounded number of bytes.  States and transitions are
+made when first needed and kept; there are no more states than beginnings of tokens.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -29,9 +30,9 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 WINDOW = 1 << 20
 #: Bytes of a piece after which the tokens that can no longer change are emitted.
 LOOKAHEAD = 4096
-#: Transitions, neighbours and short pieces that are kept, together about 200 MB, before they are forgotten.
-MAX_TRANSITIONS = 200_000
-MAX_PIECES, MAX_PIECE_LENGTH = 200_000, 64
+#: Transitions, neighbours and short pieces that are kept, together about 100 MB, before they are forgotten.
+MAX_KEPT = 200_000
+MAX_PIECES, MAX_PIECE_LENGTH = 400_000, 64
 
 _CUT = regex.compile(r"(?<=\S)(?=\s)")
 
@@ -41,28 +42,40 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
 
 
+class Kept(dict):
+    """A dictionary that makes a missing value when it is first asked for."""
+
+    __slots__ = ("make",)
+
+    def __init__(self, make: Callable):
+        self.make = make
+
+    def __missing__(self, key):
+        out = self[key] = self.make(key)
+        return out
+
+
 class Transducer:
-    """Encodes a piece in one pass over its bytes."""
+    """Encodes a piece in one pass over its bytes.
+
+    ``states`` holds, by the bytes read since the first place where an unfinished token may have
+    begun, a state's transitions by byte: the next such bytes' state and the tokens that may end there.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.beginnings = {token[:k] for token in ranks for k in range(1, len(token))}
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
-        self.forget()
-
-    def forget(self) -> None:
-        # A state lists (bytes read since a token may have begun, the token before them).
-        start = ((b"", b""),)
-        self.states = {start: 0}
-        self.listed = [start]
-        self.transitions: dict[int, tuple[int, bytes]] = {}
-
-    def merged(self, data: bytes) -> list[bytes]:
-        """What merging the pair of lowest rank, leftmost first, leaves of ``data``."""
+        self.follows = Kept(lambda pair: not pair[0] or self.stay_apart(*pair))
+        self.borders: dict[tuple[bytes, bool], list[tuple[bytes, float]] | None] = {}
+        self.states = Kept(lambda since: Kept(partial(self.advance, since)))
+
+    def merged(self, data: bytes, left: int = 1) -> list[bytes]:
+        """What merging the pair of lowest rank, leftmost first, leaves of ``data``, or its last ``left`` parts."""
         parts = [data[i:i + 1] for i in range(len(data))]
         none = len(self.ranks) + 1
         ranks = [self.ranks.get(data[i:i + 2], none) for i in range(len(data) - 1)]
-        while ranks:
+        while len(parts) > left:
             rank = min(ranks)
             if rank == none:
                 break
@@ -75,65 +88,93 @@ class Transducer:
                 ranks[at] = self.ranks.get(parts[at] + parts[at + 1], none)
         return parts
 
-    def may_follow(self, before: bytes, token: bytes) -> bool:
-        pair = before, token
-        known = self.neighbours.get(pair)
-        if known is None:
-            if len(self.neighbours) > MAX_TRANSITIONS:
-                self.neighbours.clear()
-            known = self.neighbours[pair] = self.merged(before + token) == ([before, token] if before else [token])
-        return known
-
-    def advance(self, state: int, byte: int) -> tuple[int, bytes]:
-        """The state after one more byte, and the last token if the piece ended there."""
-        reached, last = [], b""
-        for since, before in self.listed[state]:
-            read = since + bytes((byte,))
-            if not last and read in self.ranks and self.may_follow(b"", read) and self.may_follow(before, read):
-                last = read
-            if read in self.beginnings:
-                reached.append((read, before))
-        if not last:
-            raise ValueError("the vocabulary lacks single bytes")
-        reached = (*reached, (b"", last))
-        if reached not in self.states:
-            self.states[reached] = len(self.listed)
-            self.listed.append(reached)
-        self.transitions[state << 8 | byte] = out = self.states[reached], last
-        return out
+    def border(self, token: bytes, end: bool) -> list[tuple[bytes, float]] | None:
+        """The parts that stand at the token's end (or start) while it is merged, each with the rank that ends it.
 
-    def _agreed(self, state: int, last: list[bytes]) -> int:
-        """Up to which byte all places in the state have the same tokens."""
-        places = {len(last) - len(since) for since, _ in self.listed[state]}
+        None if a part has a higher rank than the token, so that ranks don't tell the order of merges.
+        """
+        key = token, end
+        if key not in self.borders:
+            parts = self.merged(token, 2)
+            inner = self.border(parts[end], end) if len(parts) > 1 else []
+            rank = self.ranks[token]
+            if inner is None or len(parts) > 1 and any(len(x) > 1 and self.ranks[x] > rank for x in parts):
+                self.borders[key] = None
+            else:
+                self.borders[key] = [*inner[:-1], *([(inner[-1][0], rank)] if inner else []), (token, float("inf"))]
+        return self.borders[key]
+
+    def stay_apart(self, before: bytes, token: bytes) -> bool:
+        """Whether merging never joins bytes of two tokens that stand next to each other."""
+        left, right = self.border(before, True), self.border(token, False)
+        if left is None or right is None:
+            return self.merged(before + token) == [before, token]
+        i = j = 0
+        while True:
+            (x, x_ends), (y, y_ends) = left[i], right[j]
+            joined = self.ranks.get(x + y)
+            if joined is not None and joined < x_ends and joined <= y_ends:
+                return False
+            if i + 1 == len(left) and j + 1 == len(right):
+                return True
+            if x_ends <= y_ends:  # of equal ranks, the leftmost pair is merged first
+                i += 1
+            else:
+                j += 1
+
+    def advance(self, since: bytes, byte: int) -> tuple[Kept, tuple[tuple[int, bytes], ...]]:
+        """The state after one more byte, and the tokens that may end with it and their lengths, the longest first."""
+        read = since + bytes((byte,))
+        ends = [read[k:] for k in range(len(read))]
+        begun = next((end for end in ends if end in self.beginnings), b"")
+        return self.states[begun], tuple((len(end), end) for end in ends if end in self.ranks and self.merged(end) == [end])
+
+    def agreed(self, since: bytes, last: list[bytes]) -> int:
+        """Up to which byte all places where an unfinished token may have begun have the same tokens."""
+        end = len(last) - 1
+        places = {end, *(end - len(since) + k for k in range(len(since)) if since[k:] in self.beginnings)}
         while len(places) > 1:
             furthest = max(places)
             places.remove(furthest)
-            places.add(furthest - len(last[furthest - 1]))
+            places.add(furthest - len(last[furthest]))
         return places.pop()
 
-    def encode(self, piece: bytes) -> list[int]:
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        if len(self.transitions) > MAX_TRANSITIONS:
-            self.forget()
-        out: list[int] = []
-        last: list[bytes] = []
-        state, known = 0, self.transitions
-        for byte in piece:
-            state, token = known.get(state << 8 | byte) or self.advance(state, byte)
-            last.append(token)
-            if len(last) == LOOKAHEAD:
-                agreed = self._agreed(state, last)
-                out += self._tokens(last, agreed)
+    def encode(self, piece: bytes) -> bytes:
+        """The packed ids of a piece."""
+        packed = self.packed.get(piece)
+        if packed:
+            return packed
+        follows = self.follows
+        if len(follows) > MAX_KEPT:
+            follows.clear()
+        out: list[bytes] = []
+        # The last token of the encoding of what was read up to each byte, after the last one emitted.
+        last, at, state = [b""], 0, self.states[b""]
+        for low in range(0, len(piece), LOOKAHEAD):
+            for byte in piece[low:low + LOOKAHEAD]:
+                state, ending = state[byte]
+                at += 1
+                for size, token in ending:
+                    if size <= at and follows[last[at - size], token]:
+                        break
+                else:
+                    raise ValueError("the vocabulary lacks single bytes")
+                last.append(token)
+            if low + LOOKAHEAD < len(piece):
+                agreed = self.agreed(state.make.args[0], last)
+                out.append(self._tokens(last, agreed))
                 last = last[agreed:]
-        return out + self._tokens(last, len(last))
+                at -= agreed
+        return b"".join((*out, self._tokens(last, at)))
 
-    def _tokens(self, last: list[bytes], end: int) -> list[int]:
+    def _tokens(self, last: list[bytes], end: int) -> bytes:
         found = []
         while end > 0:
-            found.append(self.ranks[last[end - 1]])
-            end -= len(last[end - 1])
-        return found[::-1]
+            token = last[end]
+            found.append(self.packed[token])
+            end -= len(token)
+        found.reverse()
+        return b"".join(found)
 
 
 class Encoding(dict):
@@ -150,7 +191,7 @@ class Encoding(dict):
         return Transducer(self.ranks)
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.transducer.encode(piece.encode("utf-8", "replace")), "<u4").tobytes()
+        packed = self.transducer.encode(piece.encode("utf-8", "replace"))
         if len(piece) <= MAX_PIECE_LENGTH:
             if len(self) >= MAX_PIECES:
                 self.clear()
