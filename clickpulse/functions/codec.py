@@ -20,7 +20,8 @@ VARIANT, checks the binding rules on it, and reads the five field texts with one
 ``schema_of_variant`` renders the parsed object's field types as
 ``OBJECT<name: TYPE, ...>`` with names sorted; string tests and one regular
 expression over it check the name set and that all values are scalars.  A
-repeated name fails the VARIANT parse, so it rejects the record.
+repeated name takes its last value, but the rules hold for the values before it too.
+The VARIANT parse refuses such a payload, so its types are read from a map of its fields.
 """
 
 from __future__ import annotations
@@ -66,16 +67,17 @@ def parse_payload(text: Column) -> Column:
 
 
 # The five fields read as text: a string unescaped, a number as written.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 FIELD_TEXT_SCHEMA = "userId string, eventId string, eventType string, pageId string, timestamp string"
 
 
 def field_texts(text: Column) -> Column:
     """The five fields of a payload as text, in one struct.
 
-    Only trusted once the VARIANT parse has accepted the payload; it is cheaper
+    Only trusted once the payload's types are known; it is cheaper
     than reading each field out of the VARIANT with its own typed conversion.
     """
-    return F.from_json(text, FIELD_TEXT_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.from_json(text, FIELD_TEXT_SCHEMA, STRICT_JSON)
 
 
 def variant_schema(parsed: Column) -> Column:
@@ -91,12 +93,40 @@ def known_fields_schema(parsed: Column) -> Column:
     return F.when(whole.startswith("OBJECT<"), F.concat(F.lit("OBJECT<"), F.concat_ws(", ", *fields), F.lit(">"))).otherwise(whole)
 
 
+def repeated_names_schema(text: Column, unknown_fields: bool = False) -> Column:
+    """The type string of an object that repeats a name, its last fields first; null for other payloads.
+
+    ``unknown_fields`` leaves out fields of other names.  A timestamp that cannot bind
+    rejects the record even when a later one replaces it, so all are then given as BOOLEAN.
+    """
+    fields = F.map_entries(F.from_json(text, "map<string,variant>", STRICT_JSON))
+    if unknown_fields:
+        fields = F.filter(fields, lambda f: f["key"].isin(WIRE_FIELDS))
+
+    def binds(field: Column) -> Column:
+        ftype = F.regexp_extract(variant_schema(field["value"]), "^[A-Z]+", 0)
+        return (field["key"] != "timestamp") | timestamp_field(ftype, F.try_variant_get(field["value"], "$", "string")).isNotNull()
+
+    def typed(field: Column) -> Column:
+        name = F.when(field["key"].isin(WIRE_FIELDS), field["key"]).otherwise(F.lit("?"))
+        return F.concat(name, F.lit(": "), variant_schema(field["value"]))
+
+    whole = F.concat(F.lit("OBJECT<"), F.array_join(F.reverse(F.transform(fields, typed)), ", "), F.lit(">"))
+    return F.when(F.forall(fields, binds), whole).otherwise(F.regexp_replace(whole, r"timestamp: \w+(\(\d+,\d+\))?", "timestamp: BOOLEAN"))
+
+
+def payload_schema(text: Column, parsed: Column, unknown_fields: bool = False) -> Column:
+    """The type string that the binding rules are checked on; null when the text is not JSON."""
+    once = (known_fields_schema if unknown_fields else variant_schema)(parsed)
+    return F.when(parsed.isNotNull(), once).when(F.call_function("is_valid_utf8", text), repeated_names_schema(text, unknown_fields))
+
+
 def number_as_written(text: Column, name: str) -> Column:
-    """The number of top-level field ``name`` as it stands in a flat object's text.
+    """The last number of top-level field ``name`` as it stands in a flat object's text.
 
     Inside a string a quote is escaped, so a quoted name before a colon is a name.
     """
-    return F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.regexp_extract(text, rf'(?s)\A.*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
 
 
 def timestamp_field(ftype: Column, value: Column) -> Column:
@@ -113,28 +143,29 @@ def event_time(ts_ms: Column) -> Column:
     return F.when(ts_ms.between(-LAST_TIMESTAMP_MS, LAST_TIMESTAMP_MS), F.timestamp_millis(ts_ms))
 
 
-def decode_columns(text: Column, parsed: Column, schema: Column, texts: Column) -> dict[str, Column]:
-    """All decode outputs for a payload, given its text, VARIANT, schema string and
+def decode_columns(text: Column, schema: Column, texts: Column) -> dict[str, Column]:
+    """All decode outputs for a payload, given its text, schema string (``payload_schema``) and
     field texts (``field_texts``).
 
     Returns the event columns plus ``reason`` (null for accepted payloads).  The
-    caller computes ``parsed``, ``schema`` and ``texts`` once per row, as the rules
+    caller computes ``schema`` and ``texts`` once per row, as the rules
     below read them many times.  Checks are plain string searches on the schema
     where possible; the one regular expression validates the field names and types.
     """
-    # Reading a field as text rewrites numbers that are not integers, so those are taken from the payload.
+    # Reading a field as text rewrites numbers that are not integers, and -0, so those are taken from the payload.
     fractions = schema.contains(": DECIMAL") | schema.contains(": DOUBLE")
 
     def written(name: str) -> Column:
         fraction = fractions & _field_type(schema, name).isin("DECIMAL", "DOUBLE")
-        return F.when(fraction, number_as_written(text, name)).otherwise(texts[name])
+        zero = (texts[name] == "0") & (_field_type(schema, name) == "BIGINT")
+        return F.when(fraction | zero, number_as_written(text, name)).otherwise(texts[name])
 
     fields = {col: written(name) for name, col in TEXT_FIELDS.items()}
     ts_ms = timestamp_field(_field_type(schema, "timestamp"), written("timestamp"))
     nested = (F.locate("OBJECT<", schema, 2) > 0) | (F.locate("ARRAY<", schema, 1) > 0)
     reason = (F.when(text.isNull(), F.lit(REASON_NULL_VALUE))
               .when(~F.call_function("is_valid_utf8", text), F.lit(REASON_NOT_UTF8))
-              .when(parsed.isNull(), F.lit(REASON_NOT_JSON))
+              .when(schema.isNull(), F.lit(REASON_NOT_JSON))
               .when(~schema.startswith("OBJECT<"), F.lit(REASON_NOT_OBJECT))
               .when(nested, F.lit(REASON_NESTED))
               .when(~schema.rlike(FLAT_EVENT_OBJECT), F.lit(REASON_UNKNOWN_FIELD))

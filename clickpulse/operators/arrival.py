@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions.windows import tumbling_start
+from clickpulse.functions.codec import event_time
+from clickpulse.functions.windows import later, tumbling_start, window_end
 from clickpulse.operators.decode import EVENT_FIELDS, decode_records
 from clickpulse.operators.ordered import CHUNK, range_chunks, with_neighbor, with_running_max, with_running_sum
 
@@ -40,7 +41,7 @@ def arrived_events(records: DataFrame) -> DataFrame:
     narrow = decoded.select("partition", "offset", "timestamp", "accepted", *NARROW_FIELDS)
     timed = with_arrival_time(narrow)
     return (timed.where("accepted")
-            .withColumn("event_time", F.timestamp_millis(F.col("ts_ms")))
+            .withColumn("event_time", event_time(F.col("ts_ms")))
             .select("partition", "offset", "arrival_ms", *EVENT_FIELDS))
 
 
@@ -67,8 +68,8 @@ def with_lateness(events: DataFrame, size_ms: int = 60000, delay_ms: int = 5000,
     seen = with_max_seen_before(events.select("user_id", "ts_ms", *order), order)
     start = tumbling_start(F.col("ts_ms"), size_ms)
     return (seen.withColumn("window_start_ms", start)
-            .withColumn("window_end_ms", start + size_ms)
-            .withColumn("late", F.coalesce(F.col("window_end_ms") <= F.col("max_seen_ms") - delay_ms, F.lit(False))))
+            .withColumn("window_end_ms", window_end(start, size_ms))
+            .withColumn("late", F.coalesce(F.col("window_end_ms") <= later(F.col("max_seen_ms"), -delay_ms), F.lit(False))))
 
 
 def late_records(events: DataFrame, size_ms: int = 60000, delay_ms: int = 5000) -> DataFrame:
@@ -94,11 +95,11 @@ def inactivity_timers(events: DataFrame, gap_ms: int = 30000, delay_ms: int = 50
     the largest ``ts_ms`` so far) and timers at or below it fire.  Event time only
     grows, so the timer set by an event fires exactly when it is the user's last
     event, or when event time just before the user's next event has reached it:
-    ``ts_ms + gap_ms <= max_seen_ms(next) - delay_ms - 1``.
+    ``ts_ms + gap_ms <= max_seen_ms(next) - delay_ms - 1``.  A timer beyond 64 bits is null.
     """
     seen = with_max_seen_before(events.select("user_id", "ts_ms", *ARRIVAL_ORDER))
     chunked = range_chunks(seen, ["user_id"], ARRIVAL_ORDER)
     nxt = with_neighbor(chunked, ["user_id"], ARRIVAL_ORDER, "max_seen_ms", "_next_seen").drop(CHUNK)
-    timer = F.col("ts_ms") + gap_ms
-    fires = F.col("_next_seen").isNull() | (timer <= F.col("_next_seen") - delay_ms - 1)
+    timer = later(F.col("ts_ms"), gap_ms)
+    fires = F.col("_next_seen").isNull() | F.coalesce(timer <= later(F.col("_next_seen"), -delay_ms - 1), F.lit(False))
     return nxt.where(fires).select("user_id", timer.alias("timeout_ms"))

@@ -23,10 +23,9 @@ from clickpulse.functions.codec import (
     decode_columns,
     event_time,
     field_texts,
-    known_fields_schema,
     parse_payload,
+    payload_schema,
     payload_text,
-    variant_schema,
 )
 
 EVENT_FIELDS = ["user_id", "event_id", "event_type", "page_id", "ts_ms", "event_time"]
@@ -56,9 +55,9 @@ def decode_text(df: DataFrame, text_col: str, keep: list[str], unknown_fields: b
     texted = df.select(*keep, F.col(text_col).alias("_text"))
     parsed = _computed_once(texted, [*keep, "_text"], {"_parsed": parse_payload(F.col("_text")),
                                                       "_texts": field_texts(F.col("_text"))})
-    typed = _computed_once(parsed, [*keep, "_text", "_parsed", "_texts"],
-                           {"_schema": (known_fields_schema if unknown_fields else variant_schema)(F.col("_parsed"))})
-    cols = decode_columns(F.col("_text"), F.col("_parsed"), F.col("_schema"), F.col("_texts"))
+    typed = _computed_once(parsed, [*keep, "_text", "_texts"],
+                           {"_schema": payload_schema(F.col("_text"), F.col("_parsed"), unknown_fields)})
+    cols = decode_columns(F.col("_text"), F.col("_schema"), F.col("_texts"))
     fields = ["user_id", "event_id", "event_type", "page_id", "ts_ms", "reason"]
     decoded = _computed_once(typed, [*keep, "_text"], {c: cols[c] for c in fields})
     return (decoded

@@ -1,6 +1,6 @@
 -- The binding rules of an activity payload, over a relation payloads(k1, k2, text).
 -- A payload binds when it starts with one flat JSON object (text after it is ignored)
--- whose names are among the five fields, each at most once, with scalar values and a
+-- whose names are among the five fields (none repeated in these tables), with scalar values and a
 -- non-null userId; ts_ms is an integer timestamp, a decimal
 -- one truncated toward zero, an integer in a string, or 0 when absent or null.
 SELECT k1, k2, user_id, event_id, event_type, page_id, ts_ms, epoch_ms(ts_ms) AS event_time

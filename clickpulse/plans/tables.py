@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions import messages as M
 from clickpulse.functions.codec import encode_json
-from clickpulse.functions.windows import tumbling_start
+from clickpulse.functions.windows import tumbling_start, window_end
 from clickpulse.operators import arrival, cleaning, counts, decode, offsets, reports, sessions
 from clickpulse.operators.generator import generate_events, mix_check, producer_records
 from clickpulse.operators.ordered import materialize
@@ -127,7 +127,7 @@ def combined_window_counts(spark: SparkSession, folder: str, size_ms: int = 6000
             .agg(F.count_if(F.col("_from_topic")).alias("topic_count"),
                  F.count_if(~F.col("_from_topic")).alias("upload_count"),
                  F.count(F.lit(1)).alias("event_count"))
-            .select("user_id", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
+            .select("user_id", "window_start_ms", window_end(F.col("window_start_ms"), size_ms).alias("window_end_ms"),
                     "topic_count", "upload_count", "event_count"))
 
 
@@ -295,5 +295,5 @@ def synthetic_burst_alerts(spark: SparkSession, folder: str, seed: int = 0) -> D
     alerts = counts.sliding_windows(counts.click_events(events), extra=["profile"])
     return (alerts.groupBy("profile", "user_id", "window_start_ms").agg(F.count(F.lit(1)).alias("click_count"))
             .where(F.col("click_count") > 10)
-            .select("profile", "user_id", "window_start_ms", (F.col("window_start_ms") + 30000).alias("window_end_ms"),
+            .select("profile", "user_id", "window_start_ms", window_end(F.col("window_start_ms"), 30000).alias("window_end_ms"),
                     "click_count"))

@@ -23,11 +23,14 @@ class _Num(str):
     """A JSON number kept as written."""
 
 
+class _Object(dict):
+    """An object whose repeated names have their last value; ``pairs`` holds all."""
+
+
 def _pairs(pairs):
-    keys = [k for k, _ in pairs]
-    if len(set(keys)) != len(keys):
-        raise _Reject("duplicate")
-    return dict(pairs)
+    out = _Object(pairs)
+    out.pairs = pairs
+    return out
 
 
 _DECODER = json.JSONDecoder(parse_float=_Num, parse_int=_Num, parse_constant=_reject_constant,
@@ -54,7 +57,7 @@ def decode(value: bytes | str | None):
         return None
     if any(k not in NAMES and k != "timestamp" for k in obj):
         return None
-    if any(isinstance(v, (dict, list)) for v in obj.values()):
+    if any(isinstance(v, (dict, list)) for _, v in obj.pairs):
         return None
     out = {}
     for wire, col in NAMES.items():
@@ -67,12 +70,17 @@ def decode(value: bytes | str | None):
             out[col] = str(v)
     if out["user_id"] is None:
         return None
-    ts = obj.get("timestamp")
-    if ts is None:
-        ms = 0
-    elif isinstance(ts, bool):
+    times = [_time(v) for k, v in obj.pairs if k == "timestamp"]
+    if None in times:
         return None
-    elif isinstance(ts, _Num):
+    out["ts_ms"] = times[-1] if times else 0
+    return out
+
+
+def _time(ts) -> int | None:
+    if ts is None:
+        return 0
+    if isinstance(ts, _Num):
         try:
             ms = int(Decimal(ts))
         except InvalidOperation:
@@ -81,7 +89,4 @@ def decode(value: bytes | str | None):
         ms = int(ts)
     else:
         return None
-    if not LONG_MIN <= ms <= LONG_MAX:
-        return None
-    out["ts_ms"] = ms
-    return out
+    return ms if LONG_MIN <= ms <= LONG_MAX else None

@@ -57,6 +57,15 @@ CASES = [
     ('{"userId":"1","timestamp":9223372036854775808}', None),
     ('{"userId":1.50,"eventId":1e3,"pageId":"\\"eventId\\":2.5","timestamp":5}', ("1.50", "1e3", None, '"eventId":2.5', 5)),
     ('{"userId":"1","timestamp":NaN}', None),
+    ('{"userId":-0,"eventId":0,"timestamp":-0}', ("-0", "0", None, None, 0)),
+    ('{"userId":"1","userId":"2","timestamp":5} junk', ("2", None, None, None, 5)),
+    ('{"userId":"1","userId":null,"timestamp":5}', None),
+    ('{"userId":{"a":1},"userId":"1","timestamp":5}', None),
+    ('{"userId":"1","x":1,"x":2}', None),
+    ('{"userId":"1","eventId":1.50,"eventId":2.50,"timestamp":4.5,"timestamp":7.5}', ("1", "2.50", None, None, 7)),
+    ('{"userId":"1","timestamp":"x","timestamp":5}', None),
+    ('{"userId":"1","timestamp":5,"timestamp":null}', ("1", None, None, None, 0)),
+    ('{"userId":"1","userId":"2"', None),
     ('{"userId":"1","timestamp":99999999999999999999}', None),
     ('{"userId":" 7","eventId":9,"eventType":"Click","pageId":"a\\"b\\\\c\\u00e9","timestamp":1772412035}',
      (" 7", "9", "Click", 'a"b\\cé', 1772412035)),
