@@ -253,19 +253,6 @@ def consumer_lag_history(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.lag_history(commits, _records(spark, folder))
 
 
-def restart_running_count(spark: SparkSession, folder: str, group_id: str = "counter-app") -> DataFrame:
-    """The counter job restarted from its group's committed positions.
-
-    The restarted job's saved per-user counts are the counts of the events it had
-    already read, so the rows it emits, from each partition's start offset on,
-    carry the counts of an uninterrupted run.
-    """
-    starts = resume_points(spark, folder).where(F.col("group_id") == group_id).select("partition", "start_offset")
-    counted = running_event_count(spark, folder)
-    return (counted.join(starts, "partition").where(F.col("offset") >= F.col("start_offset"))
-            .select("partition", "offset", "user_id", "event_count"))
-
-
 # Generator --------------------------------------------------------------------------
 
 def event_producer_job(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from clickpulse.operators.offsets import RESUME_POINTS_SQL
+from clickpulse.plans import table_jobs
 from clickpulse.plans import tables as T
 from tests.conftest import data_dir
 
@@ -28,7 +29,7 @@ def test_restart_running_count_continues_counts(spark):
     full = {(r.partition, r.offset): r.event_count for r in T.running_event_count(spark, folder).collect()}
     starts = {r.partition: r.start_offset for r in T.resume_points(spark, folder).collect()
               if r.group_id == "counter-app"}
-    rows = T.restart_running_count(spark, folder).collect()
+    rows = table_jobs.restart_running_count(spark, folder).collect()
     assert len({(r.partition, r.offset) for r in rows}) == len(rows)
     assert {(r.partition, r.offset) for r in rows} == {k for k in full if k[1] >= starts[k[0]]}
     assert all(full[(r.partition, r.offset)] == r.event_count for r in rows)
@@ -48,6 +49,6 @@ def test_restart_helpers(spark):
     assert offsets == {"member-activity": {str(p): o for p, o in starts.items()}}
     events = accepted_events(read_records(spark, folder))
     saved = {r.user_id: r.event_count for r in counts_before(events, points, "counter-app").collect()}
-    resumed = T.restart_running_count(spark, folder).collect()
+    resumed = table_jobs.restart_running_count(spark, folder).collect()
     full = {(r.partition, r.offset): r.event_count for r in T.running_event_count(spark, folder).collect()}
     assert sum(saved.values()) + len(resumed) == len(full)
