@@ -115,8 +115,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node's larger neighbours are
     tied to its smallest neighbour, then each node's smaller neighbours are.  The
     number of links never grows and the depth shrinks geometrically.  A node's
-    neighbours are reduced with partial aggregation and joined back with ``join_spread``,
-    so a node with very many links is not gathered in one task.
+    neighbours are reduced with partial aggregation and joined back by a shuffle, which
+    brings a node's links, two numbers each, together in one task.
     """
     def signature(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
@@ -125,13 +125,11 @@ def connected_components(links: DataFrame) -> DataFrame:
                         .where("a <> b").distinct())
     before = signature(edges)
     while before[0]:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("*").alias("n"))
-        large = (join_spread(both, smallest, "a", 2 * before[0], "n").where("b > a")
-                 .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        smallest = large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
-        small = (join_spread(large, smallest, "a", before[0], "n").where("b <> m")
-                 .select(F.col("b").alias("a"), F.col("m").alias("b"))
+        # Each link names its larger node first, so only its smaller node's smallest neighbour is needed.
+        smallest = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
+        large = edges.join(smallest, "b", "left").select("a", F.coalesce("m", "b").alias("b")).distinct()
+        smallest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(smallest.select("a", F.col("m").alias("b"))).distinct())
         edges = materialize(small)
         after = signature(edges)

@@ -35,16 +35,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of nearly equal texts."""
-    repeated = near_text_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti")
+    """One document of each group of nearly equal texts, also where ids are null or repeated."""
+    # A row's place in the stored table tells rows apart, whatever their ids.
+    row = F.monotonically_increasing_id()
+    repeated = near_text_groups(docs.select(row.alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("row"))
+    placed = docs.select(F.struct("*").alias("doc"), row.alias("row"))
+    return placed.join(repeated, "row", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mixture reads them, once for each epoch that holds them."""
-    formed = queries.with_form(docs)
+    # The documents' own columns stay apart from those that mixing adds.
+    formed = queries.with_form(docs.select(F.struct("*").alias("doc"), "doc_id", "lang", "source", "text"))
     taken = mix(formed, queries.MIXTURE_LEVELS, F.regexp_count("text", F.lit(r"\S+")), queries.MIXTURE_WEIGHTS)
-    return taken.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    return taken.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
