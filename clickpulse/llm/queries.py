@@ -83,7 +83,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(table_path(folder, "documents"))
     path = F.concat_ws("/", F.coalesce("source", F.lit("unknown")), F.coalesce("lang", F.lit("unknown")), F.col("doc_id").cast("string"))
     found = file_licenses(docs.select(path.alias("path"), "text"))
-    return found.withColumn("doc_id", F.substring_index("path", "/", -1).cast("bigint"))
+    return found.withColumn("doc_id", F.substring_index("path", "/", -1).try_cast("bigint"))
 
 
 #: Form, language and source of a document, from the top of the mixture's tree.

@@ -54,9 +54,12 @@ def shard_records(records: DataFrame, key: list[str], size: str, shards: int, ma
 
     Shards get nearly equal sums of the ``size`` column.  The first call stores a map at
     ``map_path``; later calls start from the latest version and store what they change.
-    A null size counts as 0.  Rows with equal keys share a virtual slot.
+    A null size counts as 0.  Rows with equal keys share a virtual slot.  Other columns
+    that have the name of an added one are replaced.
     """
     spark = records.sparkSession
+    added = ("virtual_slot", "map_version", "shard", "slot")
+    records = records.drop(*[c for c in added if c not in (*key, size)])
     placed = into_slots(records, key, slots)
     measured = placed.groupBy("virtual_slot").agg(F.sum(F.coalesce(F.col(size), F.lit(0))).alias("bytes"),
                                                   F.count("*").alias("n")).collect()  # one row per slot

@@ -65,7 +65,7 @@ def test_shards_have_nearly_equal_bytes_and_gapless_places(spark):
 
 def test_rebalancing_edits_the_stored_map(spark, scratch):
     schema = "id bigint, size bigint, shard string"
-    df = spark.createDataFrame([(k, 1 + k % 7, "x") for k in range(3000)] + [(None, None, None), (5, 1, "x")], schema).drop("shard")
+    df = spark.createDataFrame([(k, 1 + k % 7, "x") for k in range(3000)] + [(None, None, None), (5, 1, "x")], schema)
     shards = lambda n: {r.id: r.shard for r in shard_records(df, ["id"], "size", n, f"{scratch}/map", 256).collect()}
     before, again, grown = shards(4), shards(4), shards(5)
     assert before == again and set(grown.values()) == set(range(5))
@@ -76,6 +76,12 @@ def test_rebalancing_edits_the_stored_map(spark, scratch):
     assert (np.bincount(rebalance(np.zeros(8, int), np.ones(8), 4), minlength=4) == 2).all()
 
 
+def test_licence_query_takes_rows_without_an_id(spark, scratch):
+    rows = [(None, "SPDX-License-Identifier: MIT", "en", "web"), (1, None, None, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    assert {r.doc_id for r in queries.document_licenses(spark, scratch).collect()} == {None, 1}
+
+
 def test_licences_of_headers_files_and_directories(spark):
     apache = "Licensed under the Apache License, Version 2.0."
     files = [("a/LICENSE", apache), ("a/b/one.py", "code\n# Released under the MIT License.\nmore"), ("a/b/two.py", "code"),
