@@ -12,15 +12,19 @@ hot user nor the single global order puts the data in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.codec import event_time
 from clickpulse.functions.windows import later, tumbling_start, window_end
 from clickpulse.operators.decode import EVENT_FIELDS, decode_records
-from clickpulse.operators.ordered import CHUNK, range_chunks, with_neighbor, with_running_max, with_running_sum
+from clickpulse.operators.ordered import CHUNK, materialize, range_chunks, with_neighbor, with_running_max, with_running_sum
 
 ARRIVAL_ORDER = ["arrival_ms", "partition", "offset"]
+#: Longest wait that still has a longer delay in 64 bits.
+MAX_WAIT = (1 << 63) - 2
 NARROW_FIELDS = [c for c in EVENT_FIELDS if c != "event_time"]
 
 
@@ -87,6 +91,32 @@ def late_window_drops(events: DataFrame, size_ms: int = 60000, delay_ms: int = 5
             .where(F.col("late_count") > 0))
 
 
+def watermark_delays(events: DataFrame, keep_permille: Sequence[int], size_ms: int = 60000) -> DataFrame:
+    """``keep_permille, delay_ms, late_count, short_windows, lost_windows`` per wanted share of events that
+    the minute-window job counts: the smallest watermark delay that keeps it, and what is still lost.
+
+    An event's wait is how far event time had passed the end of its window when it arrived; it
+    is late with every delay up to that.  Only one number a share reaches the driver.
+    """
+    # The first event has waited for nothing, nor has one whose window was still open.
+    passed = F.when(F.col("max_seen_ms") >= F.col("window_end_ms"),
+                    F.least(F.try_subtract("max_seen_ms", "window_end_ms"), F.lit(MAX_WAIT)))
+    waits = materialize(with_lateness(events, size_ms).select("user_id", "window_start_ms", passed.alias("wait_ms")))
+    total = waits.count()
+    counted = waits.where("wait_ms is not null").groupBy((-F.col("wait_ms")).alias("_order")).agg(F.count(F.lit(1)).alias("_events"))
+    longest_first = with_running_sum(range_chunks(counted, [], ["_order"]), [], ["_order"], F.col("_events"), "_late")
+    allowed = [total * (1000 - keep) // 1000 for keep in keep_permille]
+    delays = longest_first.agg(*[F.coalesce(F.max(F.when(F.col("_late") > most, -F.col("_order"))) + 1, F.lit(0)) for most in allowed]).first()
+    windows = waits.groupBy("user_id", "window_start_ms").agg(
+        F.count(F.lit(1)).alias("_all"), *[F.count_if(F.col("wait_ms") >= delay).alias(f"_{n}") for n, delay in enumerate(delays)])
+    rows = windows.agg(*[
+        F.struct(F.lit(keep).alias("keep_permille"), F.lit(delay).cast("bigint").alias("delay_ms"),
+                 F.coalesce(F.sum(f"_{n}"), F.lit(0)).alias("late_count"), F.count_if(F.col(f"_{n}") > 0).alias("short_windows"),
+                 F.count_if(F.col(f"_{n}") == F.col("_all")).alias("lost_windows")).alias(f"share_{n}")
+        for n, (keep, delay) in enumerate(zip(keep_permille, delays))])
+    return rows.select(F.inline(F.array(*[f"share_{n}" for n in range(len(delays))])))
+
+
 def inactivity_timers(events: DataFrame, gap_ms: int = 30000, delay_ms: int = 5000) -> DataFrame:
     """The re-armed inactivity timer, replayed over the arrival order.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions import messages as M
 from clickpulse.functions.codec import encode_json
 from clickpulse.functions.windows import tumbling_start, window_end
-from clickpulse.operators import arrival, cleaning, counts, decode, offsets, reports, sessions
+from clickpulse.operators import arrival, behaviour, cleaning, counts, decode, offsets, reports, sessions
 from clickpulse.operators.generator import generate_events, mix_check, producer_records
 from clickpulse.operators.ordered import materialize
 from clickpulse.sources.topic import read_records, table_path
@@ -158,6 +158,12 @@ def inactivity_timers(spark: SparkSession, folder: str, gap_ms: int = 30000, del
     return arrival.inactivity_timers(_arrived(spark, folder), gap_ms, delay_ms)
 
 
+def watermark_delay_needed(spark: SparkSession, folder: str,
+                           keep_permille: tuple[int, ...] = (950, 970, 980, 990, 995, 1000)) -> DataFrame:
+    """The watermark delay that the minute-window job needs to count a wanted share of the events."""
+    return arrival.watermark_delays(_arrived(spark, folder), keep_permille)
+
+
 # Sessions ---------------------------------------------------------------------------
 
 def session_timeouts(spark: SparkSession, folder: str, gap_ms: int = 30000) -> DataFrame:
@@ -213,6 +219,16 @@ def session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return reports.session_length_histogram(_events(spark, folder))
 
 
+def checkout_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions and users per day that get from the home page to product, cart and checkout."""
+    return behaviour.checkout_funnel(_events(spark, folder))
+
+
+def online_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users on the site at the same time, minute by minute."""
+    return behaviour.online_users(sessions.session_burst_flags(_events(spark, folder)))
+
+
 # Messages ---------------------------------------------------------------------------
 
 def formatted_messages(spark: SparkSession, folder: str) -> DataFrame:
