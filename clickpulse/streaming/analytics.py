@@ -39,6 +39,9 @@ from clickpulse.streaming.processors import (
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
+
+
 def _ms(delay_ms: int) -> str:
     return f"{int(delay_ms)} milliseconds"
 
@@ -69,6 +72,23 @@ def stream_tumbling_count(events: DataFrame, size_ms: int = 60000, delay_ms: int
     return out.select("user_id", *_window_columns(), "event_count")
 
 
+def stream_combined_count(topic: DataFrame, uploads: DataFrame, size_ms: int = 60000, delay_ms: int = 5000) -> DataFrame:
+    """``user_id, window_start_ms, window_end_ms, topic_count, upload_count, event_count`` per closed window over two streams.
+
+    Each stream has a watermark of its own and the slower one closes windows, so a stream
+    that lags behind loses nothing.  After a start, windows stay open until both have brought events.
+    """
+    spark = topic.sparkSession
+    if spark.conf.get(WATERMARK_POLICY, "min") != "min":
+        raise ValueError(f"{WATERMARK_POLICY} must be min, or the faster stream closes the other one's windows")
+    both = with_event_watermark(topic.select("user_id", "event_time", F.lit(True).alias("_from_topic")), delay_ms).unionByName(
+        with_event_watermark(uploads.select("user_id", "event_time", F.lit(False).alias("_from_topic")), delay_ms))
+    return (both.groupBy("user_id", F.window("event_time", _ms(size_ms)).alias("window"))
+            .agg(F.count_if("_from_topic").alias("topic_count"), F.count_if(~F.col("_from_topic")).alias("upload_count"),
+                 F.count(F.lit(1)).alias("event_count"))
+            .select("user_id", *_window_columns(), "topic_count", "upload_count", "event_count"))
+
+
 def stream_sliding_click_count(events: DataFrame, size_ms: int = 30000, slide_ms: int = 5000, delay_ms: int = 5000,
                                event_type: str = CLICK, threshold: int = 0) -> DataFrame:
     """``user_id, window_start_ms, window_end_ms, click_count`` per closed sliding

@@ -272,6 +272,14 @@ def upload_window_count_job(lines: DataFrame, out: str, checkpoint: str, trigger
     return {"windows": start(windows, os.path.join(out, "windows"), os.path.join(checkpoint, "windows"), trigger)}
 
 
+def combined_window_job(records: DataFrame, lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                        size_ms: int = 60000, delay_ms: int = 5000) -> dict:
+    """The minute-window job over the topic and the landing folder of uploads together."""
+    uploads = decode_upload_lines(lines, keep=["file_name", "line_no"]).where("accepted")
+    windows = A.stream_combined_count(_events(_decoded_topic(records)), uploads, size_ms, delay_ms)
+    return {"windows": start(windows, os.path.join(out, "windows"), os.path.join(checkpoint, "windows"), trigger)}
+
+
 def read_landed(spark, path: str, schema: str) -> DataFrame:
     """Read a table ``ingest_topic`` / ``ingest_uploads`` landed, without its folder column."""
     if not fs.exists(spark, path):
