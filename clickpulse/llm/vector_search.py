@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import islice
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -98,16 +98,21 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, target_rec
 
     ``vectors`` has ``vec_id`` and ``embedding``; rows where ``is_query`` holds are looked up
     among all rows but those with their own id.  Rank 1 is nearest and ties go to the smaller
-    id.  Vectors that are null, zero or hold null or non-finite components take no part, and
-    neither do those of another length than most.  Rows that repeat an id count once.
+    id.  Vectors that are null, zero or hold null or non-finite components take no part.
+    Vectors of different lengths can't be compared: each length has a tree of its own and
+    is searched alone.  Rows of one length that repeat an id count once.
     """
     usable = vectors.where(has_direction("embedding") & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("bigint").alias("vec_id"), "embedding", is_query.alias("asks"), F.size("embedding").alias("length"))
-    usual = usable.groupBy("length").count().orderBy(F.desc("count"), "length").first()
-    if usual is None:
+    found = [_nearest_of_one_length(usable.where(F.col("length") == row["length"]).drop("length").dropDuplicates(["vec_id"]), row["count"], k, target_recall)
+             for row in usable.groupBy("length").agg(F.count(F.lit(1)).alias("count"), F.max("asks").alias("asked")).where("asked").orderBy("length").collect()]
+    if not found:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    rows = usable.where(F.col("length") == usual["length"]).drop("length").dropDuplicates(["vec_id"])
-    tree = CentreTree(sample_vectors(rows, "vec_id", "embedding", SAMPLE), max(1, usual["count"] // PER_LEAF))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest_of_one_length(rows: DataFrame, count: int, k: int, target_recall: float) -> DataFrame:
+    tree = CentreTree(sample_vectors(rows, "vec_id", "embedding", SAMPLE), max(1, count // PER_LEAF))
 
     def filed(batches):
         for batch in batches:
@@ -118,11 +123,21 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, target_rec
     kind = dict(rows.dtypes)["embedding"]
     stored = materialize(rows.mapInArrow(filed, f"vec_id bigint, embedding {kind}, asks boolean, leaf bigint"))
     visits = _calibrated_visits(stored, tree, k, target_recall)
+    sizes = {row["leaf"]: row["count"] for row in stored.groupBy("leaf").count().collect()}  # no more leaves than sampled vectors
+
+    def visited(point: np.ndarray) -> Iterator[int]:
+        """As many leaves as calibrated, and further ones while they hold too few vectors."""
+        held = 0
+        for number, leaf in enumerate(tree.leaves(point)):
+            if number >= visits and held > k:
+                return
+            held += sizes.get(leaf, 0)
+            yield leaf
 
     def visiting(batches):
         for batch in batches:
             if batch.num_rows:
-                found = [list(islice(tree.leaves(p), visits)) for p in units(matrix(batch.column("embedding")))]
+                found = [list(visited(p)) for p in units(matrix(batch.column("embedding")))]
                 yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("embedding"), pa.array(found, pa.list_(pa.int64()))],
                                                  ["vec_id", "embedding", "leaves"])
 

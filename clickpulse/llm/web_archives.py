@@ -99,10 +99,10 @@ def read_members(source: io.IOBase, chunk: int = 1 << 20) -> Iterator[bytes]:
 
 
 def _revisits(measured: DataFrame) -> DataFrame:
-    """``key, refers_to`` of records whose large payload a record with a larger key has too."""
+    """``key, digest, refers_to`` of records whose large payload a record with a larger key has too."""
     large = measured.where(F.col("size") >= MIN_REVISIT_BYTES)
     stored = large.groupBy("digest").agg(F.max("key").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return large.join(stored, "digest").where("key < refers_to").select("key", "refers_to").distinct()
+    return large.join(stored, "digest").where("key < refers_to").select("key", "digest", "refers_to").distinct()
 
 
 def _range_ends(measured: DataFrame, range_bytes: int) -> np.ndarray:
@@ -135,10 +135,10 @@ def write_archives(records: DataFrame, folder: str, range_bytes: int = RANGE_BYT
         return pd.Series(np.searchsorted(ends, keys.to_numpy()), dtype="int32")
 
     # A revisit's reference sorts right before the record itself, so the payload moves only once.
-    notes = _revisits(measured).select("key", F.lit(None).cast("string").alias("uri"), F.lit(None).cast("binary").alias("payload"), "refers_to")
-    rows = records.withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(notes).withColumn("range", range_of("key"))
+    notes = _revisits(measured).select("key", F.lit(None).cast("string").alias("uri"), F.lit(None).cast("binary").alias("payload"), "digest", "refers_to")
+    rows = records.withColumn("digest", F.sha1("payload")).withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(notes).withColumn("range", range_of("key"))
     dealt = rows.repartition(max(len(ends) + 1, 1) * 2, "range").sortWithinPartitions(
-        "range", "key", F.col("payload").isNotNull(), F.xxhash64("uri", "payload"))
+        "range", "key", "digest", F.col("payload").isNotNull(), F.xxhash64("uri", "payload"))
 
     attempt = f"{folder}/_temporary-{uuid.uuid4()}"
     _file_system(spark, attempt).mkdirs(_path(spark, attempt))
@@ -189,12 +189,13 @@ class _File:
 
 
 def _write_ranges(batches, folder: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
-    file, at, part, noted = None, None, 0, (None, None)
+    file, at, part, noted, reference = None, None, 0, None, None
     for batch in batches:
-        for key, uri, payload, refers_to, number in zip(*(batch.column(c) for c in ("key", "uri", "payload", "refers_to", "range"))):
-            key, payload, number = key.as_py(), payload.as_py(), number.as_py()
+        for key, uri, payload, digest, refers_to, number in zip(*(
+                batch.column(c) for c in ("key", "uri", "payload", "digest", "refers_to", "range"))):
+            key, payload, digest, number = key.as_py(), payload.as_py(), digest.as_py(), number.as_py()
             if payload is None:
-                noted = key, refers_to.as_py()
+                noted, reference = (key, digest), refers_to.as_py()
                 continue
             if file and (number != at or file.bytes >= file_bytes):
                 yield file.close()
@@ -203,8 +204,8 @@ def _write_ranges(batches, folder: str, file_bytes: int) -> Iterator[pa.RecordBa
                 at, part = number, 0
             if not file:
                 file, part = _File(folder, f"records-{number:06d}-{part:04d}.warc.gz"), part + 1
-            # Small payloads are never noted; equal keys share their note.
-            file.add(key, _member(warc_record(key, uri.as_py(), payload, noted[1] if noted[0] == key else None)))
+            # Small payloads are never noted; rows with equal keys and payloads share their note.
+            file.add(key, _member(warc_record(key, uri.as_py(), payload, reference if noted == (key, digest) else None)))
     if file:
         yield file.close()
 

@@ -156,3 +156,13 @@ def test_leaves_read_whole_epochs_and_a_prefix(spark):
     again = {r.doc_id: r.times for r in mix(df.repartition(5), ["source"], F.col("n"), {}, budget=1300, max_epochs=3).collect()}
     assert again == got["big"] | got["small"]
     assert mix(df.limit(0), ["source"], F.col("n"), {}).count() == 0
+
+
+def test_archive_keeps_every_payload_of_a_repeated_key(spark, scratch):
+    large = {letter: letter * 2000 for letter in "abc"}
+    rows = [(1, None, large["a"]), (1, None, large["b"]), (1, None, large["c"]), (1, None, large["a"]), (2, None, large["a"]), (3, None, large["c"])]
+    write_archives(spark.createDataFrame(rows, "key bigint, uri string, payload string"), f"{scratch}/repeated")
+    found = read_archives(spark, f"{scratch}/repeated").collect()
+    assert len(found) == len(rows)
+    assert {bytes(r.payload).decode() for r in found if r.payload is not None} == set(large.values())
+    assert sorted((r.key, r.refers_to) for r in found if r.record_type == "revisit") == [(1, 2), (1, 2), (1, 3)]

@@ -83,3 +83,19 @@ def test_cells_come_by_distance():
     first, second = np.array([0.3, 0.0, 0.9]), np.array([0.0, 0.5])
     cells = list(nearest_cells(first, second, 0.85))
     assert cells == [(1, 0), (0, 0), (1, 1), (0, 1)]
+
+
+def test_search_within_each_length_and_beyond_small_leaves(spark):
+    # 300 distinct directions far apart, each in a leaf of its own or nearly, next to shorter vectors.
+    draw = np.random.default_rng(5)
+    rows = [(n, draw.normal(size=8 if n % 3 else 3).tolist()) for n in range(900)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = {}
+    for r in nearest_vectors(df, F.col("vec_id") % 50 == 0, target_recall=1.0).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id))
+    expected = {}
+    for n, query in rows[::50]:
+        alike = [(m, np.array(v)) for m, v in rows if m != n and len(v) == len(query)]
+        near = sorted((-(v @ query) / np.linalg.norm(v), m) for m, v in alike)[:5]
+        expected[n] = [(place, m) for place, (_, m) in enumerate(near, 1)]
+    assert {n: sorted(near) for n, near in found.items()} == expected
