@@ -137,7 +137,7 @@ def write_archives(records: DataFrame, folder: str, range_bytes: int = RANGE_BYT
     # A revisit's reference sorts right before the record itself, so the payload moves only once.
     notes = _revisits(measured).select("key", F.lit(None).cast("string").alias("uri"), F.lit(None).cast("binary").alias("payload"), "digest", "refers_to")
     rows = records.withColumn("digest", F.sha1("payload")).withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(notes).withColumn("range", range_of("key"))
-    dealt = rows.repartition(max(len(ends) + 1, 1) * 2, "range").sortWithinPartitions(
+    dealt = rows.repartitionById(len(ends) + 1, F.col("range")).sortWithinPartitions(
         "range", "key", "digest", F.col("payload").isNotNull(), F.xxhash64("uri", "payload"))
 
     attempt = f"{folder}/_temporary-{uuid.uuid4()}"
