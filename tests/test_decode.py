@@ -92,6 +92,13 @@ def test_decode_cases(spark):
             assert i not in rejected
 
 
+def test_type_of_timestamp_is_looked_up_once(spark):
+    decoded = accepted_events(_records(spark, ['{"userId":"1","timestamp":5}']))
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    # Once for every payload, and twice more for numbers that must be taken as written.
+    assert plan.count("[<, ]timestamp: ([A-Z]+)") == 3
+
+
 def test_event_time_is_utc_instant(spark):
     records = _records(spark, ['{"userId":"1","timestamp":1704067200000}'])
     row = accepted_events(records).select(F.unix_millis("event_time").alias("ms")).first()
