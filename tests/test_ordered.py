@@ -6,8 +6,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from clickpulse.operators.ordered import CHUNK, range_chunks, with_neighbor, with_running_max, with_running_sum
+from clickpulse.session import bound_tasks
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +67,13 @@ def test_hot_key_spans_chunks(spark, rows):
     ch = range_chunks(spark.createDataFrame(rows), ["k"], ["t", "o"], num_chunks=8)
     spread = ch.where("k = 'hot'").select(CHUNK).distinct().count()
     assert spread > 1
+
+
+def test_chunks_grow_in_number_with_the_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    bound_tasks(session)
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1m"
+    rows = session.range(1_500_000).select(F.xxhash64("id").alias("k"), F.xxhash64("id", F.lit(1)).alias("t"))
+    chunks = range_chunks(rows, ["k"], ["t"]).groupBy(CHUNK).count()
+    assert chunks.count() > 2 * int(session.conf.get("spark.sql.shuffle.partitions"))
