@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.session import bound_batches
+
 #: The split pattern of the vocabulary: each match is encoded on its own.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters encoded in one go; longer texts are cut where a piece must end.
@@ -235,6 +237,7 @@ class BytePairs:
     """Column functions for one vocabulary, whose file is read here and sent to the tasks (about 1 MB)."""
 
     def __init__(self, spark: SparkSession, ranks_file: str, pieces: str = PIECES):
+        bound_batches(spark)
         with open(os.fspath(ranks_file), "rb") as f:
             self.sent = spark.sparkContext.broadcast(f.read())
         self.pieces = pieces

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.session import bound_batches
+
 HASH_BITS = 16
 #: Texts of each language (expected number) that its trigram distribution is learned from.
 TEXTS_PER_LANGUAGE = 3000
@@ -108,6 +110,7 @@ def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE)
     Of languages with more than ``texts_per_language`` texts about that many are read,
     chosen by hashed id.  Null texts and null languages teach nothing.
     """
+    bound_batches(docs.sparkSession)
     known = docs.where("lang is not null and text is not null").select("doc_id", "text", F.col("lang").alias("_lang"))
     sizes = known.groupBy("_lang").count().collect()  # one row for each language
     if not sizes:

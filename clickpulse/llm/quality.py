@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.session import bound_batches
+
 HASH_BITS = 16
 REPEATED = 1 << HASH_BITS
 N_FEATURES = REPEATED + 1
@@ -115,6 +117,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_PER
     teach nothing.  Without texts of both classes every score is the share of label 1
     among those seen, or 0.5.
     """
+    bound_batches(docs.sparkSession)
     labelled = labels.select("doc_id", F.col("quality").alias("_quality")).where("doc_id is not null")
     first = [labelled.where(F.col("_quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
              for label in (0, 1)]

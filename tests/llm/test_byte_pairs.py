@@ -4,10 +4,12 @@ import hashlib
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clickpulse.llm import byte_pairs, queries
 from clickpulse.llm.byte_pairs import PIECES, BytePairs, Encoding, parse_ranks
@@ -55,6 +57,18 @@ def test_columns(spark):
     assert df.limit(0).select(pairs.encode("text")).count() == 0
 
 
+def test_a_worker_gets_a_few_megabytes_of_text_at_once(spark):
+    session = spark.newSession()
+    BytePairs(session, RANKS_FILE)
+    texts = session.range(0, 400, 1, 1).select(F.repeat(F.lit("x"), F.lit(100_000) + F.col("id").cast("int")).alias("text"))
+
+    @F.pandas_udf("bigint")
+    def held(texts: pd.Series) -> pd.Series:
+        return pd.Series([texts.str.len().sum()] * len(texts))
+
+    assert texts.select(held("text").alias("held")).agg(F.max("held")).first()[0] < 8_000_000
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_whole_table(spark, scale):
     docs = {r.doc_id: r.text or "" for r in spark.read.parquet(data_dir(scale) + "/documents.parquet").collect()}
