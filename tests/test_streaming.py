@@ -7,6 +7,8 @@ import os
 import tempfile
 import time
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +19,7 @@ from clickpulse.sources.topic import records_stream_from_files
 from clickpulse.sources.uploads import upload_files_stream
 from clickpulse.streaming import analytics as A
 from clickpulse.streaming import jobs as J
+from clickpulse.streaming.processors import in_arrival_order
 
 BASE = 1704067200000  # 2024-01-01 00:00 UTC
 
@@ -202,3 +205,24 @@ def test_land_once_adds_nothing_twice(spark):
     J.land_once(rows, table, ["partition", "offset"])
     got = sorted(r.offset for r in spark.read.parquet(table).collect())
     assert got == [0, 1, 2, 3, 4]
+
+
+def test_arrival_order_of_a_users_few_rows_is_found_quickly():
+    rng = np.random.default_rng(3)
+    sizes = rng.integers(1, 12, 200)
+    batches = [pd.DataFrame({"timestamp": pd.to_datetime(rng.integers(0, 20, n), unit="s"), "partition": rng.integers(0, 3, n),
+                             "offset": rng.permutation(n)}) for n in sizes]
+
+    def plainly(batch):
+        batch = batch.sort_values(["partition", "offset"], kind="stable")
+        batch["arrival"] = batch.groupby("partition")["timestamp"].cummax()
+        return batch.sort_values(["arrival", "partition", "offset"], kind="stable").drop(columns="arrival")
+
+    began = time.process_time()
+    expected = [plainly(batch) for batch in batches]
+    between = time.process_time()
+    found = [in_arrival_order(iter([batch])) for batch in batches]
+    ended = time.process_time()
+    for a, b in zip(found, expected):
+        pd.testing.assert_frame_equal(a, b)
+    assert ended - between < (between - began) / 2
