@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickpulse.functions.codec import PLAIN_SCHEMA, field_texts, parse_payload, plain_parts, plain_texts, variant_schema
 from clickpulse.operators.counts import sliding_click_count, tumbling_count
 from clickpulse.operators.decode import (
     accepted_events,
@@ -99,6 +100,20 @@ def test_type_of_timestamp_is_looked_up_once(spark):
     assert plan.count("[<, ]timestamp: ([A-Z]+)") == 3
 
 
+def test_plain_payloads_need_no_parse(spark):
+    # Payloads made up for this test.
+    event = '{"userId":"%s","eventId":"","eventType":"click","pageId":"a/b: {ü}","timestamp":%s}'
+    plain = [event % ("7", "0"), event % ("", "-5"), event % ("x,y", "1772409610062")]
+    others = [event % ("a\\\\n", "5"), event % ("a\tb", "5"), event % ("7", "05"), event % ("7", "-0"), event % ("7", "5.0"),
+              event % ("7", "9223372036854775808"), event % ("7", "5") + " ", event % ('7","x":"8', "5"), None]
+    text = F.col("text")
+    rows = (spark.createDataFrame([(t,) for t in plain + others], "text string")
+            .select("text", plain_parts(text).alias("parts"), field_texts(text).alias("texts"), variant_schema(parse_payload(text)).alias("schema"))
+            .withColumn("cut", plain_texts(F.col("parts"))).where("parts is not null").collect())
+    assert sorted(row.text for row in rows) == sorted(plain)
+    assert all(row.cut == row.texts and row.schema == PLAIN_SCHEMA for row in rows)
+
+
 def test_event_time_is_utc_instant(spark):
     records = _records(spark, ['{"userId":"1","timestamp":1704067200000}'])
     row = accepted_events(records).select(F.unix_millis("event_time").alias("ms")).first()
