@@ -77,3 +77,11 @@ def test_chunks_grow_in_number_with_the_rows(spark):
     rows = session.range(1_500_000).select(F.xxhash64("id").alias("k"), F.xxhash64("id", F.lit(1)).alias("t"))
     chunks = range_chunks(rows, ["k"], ["t"]).groupBy(CHUNK).count()
     assert chunks.count() > 2 * int(session.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_scans_grow_in_number_with_the_table(spark, scratch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")  # so that only the size of a part decides
+    session.range(3_000_000).select(F.xxhash64("id").alias("k")).coalesce(1).write.parquet(f"{scratch}/table")
+    bound_tasks(session)
+    assert session.read.parquet(f"{scratch}/table").rdd.getNumPartitions() > 2
