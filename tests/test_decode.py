@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from clickpulse.functions.codec import PLAIN_SCHEMA, field_texts, parse_payload,
 from clickpulse.operators.counts import sliding_click_count, tumbling_count
 from clickpulse.operators.decode import (
     accepted_events,
+    decode_records,
     decode_upload_lines,
     rejected_records,
     strict_events,
@@ -114,6 +117,14 @@ def test_plain_payloads_need_no_parse(spark):
     assert all(row.cut == row.texts and row.schema == PLAIN_SCHEMA for row in rows)
 
 
+def test_decode_compiles_to_short_methods(spark, capsys):
+    records = spark.range(1).select(F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(b"{}").alias("value"))
+    decode_records(records).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM doesn't optimise methods beyond 8000 bytes, and long ones below that poorly.
+    assert sizes and max(sizes) < 4000
+
+
 def test_event_time_is_utc_instant(spark):
     records = _records(spark, ['{"userId":"1","timestamp":1704067200000}'])
     row = accepted_events(records).select(F.unix_millis("event_time").alias("ms")).first()
